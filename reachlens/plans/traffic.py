@@ -61,7 +61,7 @@ def report_events(events: DataFrame, as_of, days: int = LOOKBACK_DAYS,
 
     Columns: date, creator (UTM source), campaign, medium, revenue (double
     slot of ``value``), event_name, user_pseudo_id, stream_id, platform,
-    event_timestamp, event_params. Fails if a report parameter repeats.
+    event_timestamp, event_params, shard. Fails if a report parameter repeats.
     """
     e = in_window(events, as_of, days)
     if event_names is not None:
@@ -74,7 +74,7 @@ def report_events(events: DataFrame, as_of, days: int = LOOKBACK_DAYS,
         map_param(m, "medium", "string_value").alias("medium"),
         map_param(m, "value", "double_value").alias("revenue"),
         "event_name", "user_pseudo_id", "stream_id", "platform", "event_timestamp",
-        "event_params",
+        "event_params", "shard",
     )
     return e.where(F.col("medium") == F.lit(medium))
 
