@@ -34,13 +34,16 @@ def unique_param_map(params: Column, keys: Iterable[str]) -> Column:
     """
     wanted = F.array(*[F.lit(k) for k in keys])
     picked = F.filter(params, lambda p: F.array_contains(wanted, p["key"]))
-    picked_keys = F.transform(picked, lambda p: p["key"])
-    repeated = F.size(picked_keys) != F.size(F.array_distinct(picked_keys))
+    as_map = F.map_from_entries(picked)
+    # map_from_entries keeps one entry per key, so fewer entries than picked
+    # elements means a key repeated (checked explicitly, whatever the
+    # session's duplicate-key policy).
+    repeated = F.size(as_map) != F.size(picked)
     return F.when(
         repeated,
         F.raise_error(F.concat(F.lit("event parameter repeated within one event: "),
-                               F.array_join(picked_keys, ","))),
-    ).otherwise(F.map_from_entries(picked))
+                               F.array_join(F.transform(picked, lambda p: p["key"]), ","))),
+    ).otherwise(as_map)
 
 
 def map_param(param_map: Column, key: str, slot: str) -> Column:

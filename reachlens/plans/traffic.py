@@ -66,7 +66,11 @@ def report_events(events: DataFrame, as_of, days: int = LOOKBACK_DAYS,
     e = in_window(events, as_of, days)
     if event_names is not None:
         e = e.where(F.col("event_name").isin(list(event_names)))
-    m = unique_param_map(F.col("event_params"), REPORT_PARAMS)
+    # The map is built once in its own projection: lambda variables get fresh
+    # ids per use, so repeating the expression would defeat common
+    # subexpression elimination and rebuild it for every parameter.
+    e = e.withColumn("_params", unique_param_map(F.col("event_params"), REPORT_PARAMS))
+    m = F.col("_params")
     e = e.select(
         parse_compact_date(F.col("event_date")).alias("date"),
         map_param(m, "source", "string_value").alias("creator"),

@@ -25,24 +25,29 @@ def build_session(app_name: str = "reachlens", master: str | None = None,
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def state_root(spark: SparkSession) -> str:
     """Shared folder for job state: the session's ``spark.checkpoint.dir``.
 
-    On a cluster this must be shared storage and is taken as configured.
-    Only a local-mode session without the setting gets a fresh temporary
-    folder, which is then registered as its checkpoint dir.
+    The configured folder is used as is (not the per-application subfolder
+    Spark derives from it), so state survives restarts. On a cluster it must
+    be set to shared storage. Only a local-mode session without the setting
+    gets a temporary folder, made once per application and also registered
+    as its checkpoint dir.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
-        root = tempfile.mkdtemp(prefix="reachlens-state-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        return root
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
+    app = sc.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="reachlens-state-")
+        sc.setCheckpointDir(_LOCAL_ROOTS[app])
+    return _LOCAL_ROOTS[app]
 
 
 def state_dir(spark: SparkSession, job: str, source: str) -> str:

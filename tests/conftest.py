@@ -20,7 +20,7 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="reachlens-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reachlens-test-"))
     yield session
 
 
