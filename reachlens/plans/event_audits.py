@@ -80,27 +80,34 @@ def param_usage(events: DataFrame) -> DataFrame:
     """Per (parameter key, event name): elements, filled value slots, empty
     elements and events where the key repeats.
 
-    Repeats are found inside each event's own list (a row-local expression),
-    so no event id or shuffle by event is needed.
+    Repeats are found inside each event's own list with array functions on
+    its key list (a row-local expression), so no event id or shuffle by
+    event is needed: an element is the key's first occurrence when
+    ``array_position`` points at it, and the key's count is the list size
+    minus the size after ``array_remove``.
     """
-    def tag(p, i):
-        earlier = F.slice(F.col("event_params"), 1, i)
-        first = F.size(F.filter(earlier, lambda q: q["key"].eqNullSafe(p["key"]))) == 0
-        count = F.size(F.filter(F.col("event_params"), lambda q: q["key"].eqNullSafe(p["key"])))
-        return F.struct(p["key"].alias("key"), p["value"].alias("value"),
-                        (first & (count > 1)).alias("repeat_head"))
-
-    e = events.select("event_name", F.explode(F.transform(F.col("event_params"), tag)).alias("p"))
+    keys = F.transform(F.col("event_params"), lambda p: p["key"])
+    per_event = events.select(
+        "event_name", "event_params", keys.alias("_keys"),
+        F.array_position(F.transform(keys, lambda k: k.isNull()), True).alias("_first_null"),
+        (F.size(keys) - F.size(F.array_compact(keys))).alias("_nulls"))
+    e = per_event.select("event_name", "_keys", "_first_null", "_nulls",
+                         F.posexplode("event_params").alias("pos", "p"))
+    key = F.col("p.key")
+    first = F.when(key.isNull(), F.col("_first_null") == F.col("pos") + 1).otherwise(
+        F.array_position(F.col("_keys"), key) == F.col("pos") + 1)
+    count = F.when(key.isNull(), F.col("_nulls")).otherwise(
+        F.size(F.col("_keys")) - F.size(F.array_remove(F.col("_keys"), key)))
     filled = {s: F.col(f"p.value.{s}").isNotNull() for s in SLOTS}
     empty = ~(filled["string_value"] | filled["int_value"] | filled["float_value"] | filled["double_value"])
-    return e.groupBy(F.col("p.key").alias("key"), "event_name").agg(
+    return e.groupBy(key.alias("key"), "event_name").agg(
         F.count(F.lit(1)).alias("params"),
         F.count_if(filled["string_value"]).alias("string_slot"),
         F.count_if(filled["int_value"]).alias("int_slot"),
         F.count_if(filled["float_value"]).alias("float_slot"),
         F.count_if(filled["double_value"]).alias("double_slot"),
         F.count_if(empty).alias("empty"),
-        F.count_if(F.col("p.repeat_head")).alias("repeated_events"))
+        F.count_if(first & (count > 1)).alias("repeated_events"))
 
 
 def heaviest_visitors(events: DataFrame, k: int = 20) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachlens.functions.dates import parse_compact_date, shard_day, week_start
+from reachlens.functions.dates import INTRADAY_PREFIX, parse_compact_date, shard_day, week_start
 from reachlens.functions.params import (first_param, map_param, unique_param_map,
                                         visitor_key)
 from reachlens.sources.events import read_web_events
@@ -33,11 +33,30 @@ def to_date(value) -> dt.date:
 
 
 def newest_shard_day(events: DataFrame) -> dt.date:
-    """Day of the newest shard (intraday included); the default report date."""
-    day = events.select(F.max(shard_day(F.col("shard")))).first()[0]
-    if day is None:
+    """Day of the newest shard (intraday included); the default report date.
+
+    Shard names sort as their days, so the largest daily and the largest
+    intraday name give the answer with two plain string maxima. Only when
+    one of them is not a readable day does the scan parse every shard.
+    """
+    intraday = F.col("shard").startswith(INTRADAY_PREFIX)
+    row = events.agg(F.max(F.when(~intraday, F.col("shard"))).alias("daily"),
+                     F.max(F.when(intraday, F.col("shard"))).alias("intraday")).first()
+    days = []
+    for text in (row["daily"], row["intraday"]):
+        if text is None:
+            continue
+        try:
+            days.append(dt.datetime.strptime(text.removeprefix(INTRADAY_PREFIX), "%Y%m%d").date())
+        except ValueError:
+            days = None
+            break
+    if days is None:
+        days = [events.select(F.max(shard_day(F.col("shard")))).first()[0]]
+        days = [d for d in days if d is not None]
+    if not days:
         raise ValueError("web events hold no readable shard")
-    return day
+    return max(days)
 
 
 def shard_cutoff(as_of, days: int) -> str:
