@@ -90,11 +90,18 @@ def multi_touch(events: DataFrame, as_of, days: int = LOOKBACK_DAYS, window_days
         .withColumn("tid", F.lit(None).cast("string"))
     purchases = keyed.unionByName(unkeyed).withColumn(
         "purchase_id", F.struct("user_pseudo_id", "tid", "bought_at", "value"))
+    # The day a touch happened is part of the equi-join key: each purchase is
+    # repeated once per day it can credit (its own day and ``window_days``
+    # before), so the join meets only (visitor, day) pairs that can match and a
+    # visitor with very many events is spread over its days, not one task.
+    buy_day = F.to_date(F.col("bought_at"))
+    purchase_days = purchases.withColumn(
+        "_day", F.explode(F.sequence(F.date_sub(buy_day, window_days), buy_day)))
     t = touches.alias("t")
-    b = purchases.alias("b")
+    b = purchase_days.alias("b")
     cond = ((F.col("t.user_pseudo_id") == F.col("b.user_pseudo_id"))
-            & (F.col("t.first_touch") <= F.col("b.bought_at"))
-            & (F.col("t._day") >= F.date_sub(F.to_date(F.col("b.bought_at")), window_days)))
+            & (F.col("t._day") == F.col("b._day"))
+            & (F.col("t.first_touch") <= F.col("b.bought_at")))
     hits = b.join(t, cond).groupBy("b.purchase_id", "t.campaign").agg(
         F.first("b.value").alias("value"),
         F.first("b.n").alias("n"),
