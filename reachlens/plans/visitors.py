@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachlens.functions.params import first_param, has_param
@@ -53,6 +53,42 @@ def first_touch(events: DataFrame, medium: str = INFLUENCER) -> DataFrame:
         F.min("event_timestamp").alias("first_seen"))
 
 
+def latest_touch_before(purchases: DataFrame, touches: DataFrame) -> DataFrame:
+    """``purchases`` with ``_last``: the latest ``touches.ts`` of the same visitor
+    at or before ``bought_at`` (null when there is none).
+
+    An as-of lookup in two bounded levels. Inside the purchase's own minute a
+    window over (visitor, minute) finds the latest touch not after it; from
+    earlier minutes, a running maximum over one summary row per (visitor,
+    minute) carries the latest touch forward. No group holds more than one
+    visitor-minute of touches or one row per active minute of a visitor, so a
+    visitor with a very large share of the events never lands whole in one task.
+    """
+    minute = F.date_trunc("minute", F.col("ts"))
+    p = purchases.withColumn("ts", F.col("bought_at")).withColumn("_m", minute)
+    t = touches.select("user_pseudo_id", "ts").withColumn("_m", minute)
+    keys = ["user_pseudo_id", "_m"]
+    # Level 1: touches that share a minute with a purchase of the same visitor.
+    near = t.join(p.select(*keys).distinct(), keys, "left_semi")
+    in_minute = Window.partitionBy(*keys).orderBy("ts", "_kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    within = (near.withColumn("_kind", F.lit(0))
+              .unionByName(p.withColumn("_kind", F.lit(1)), allowMissingColumns=True)
+              .withColumn("_in", F.max(F.when(F.col("_kind") == 0, F.col("ts"))).over(in_minute))
+              .where(F.col("_kind") == 1).drop("_kind"))
+    # Level 2: the latest touch of any earlier minute.
+    minute_secs = F.unix_seconds(F.col("_m"))
+    summary = t.groupBy(*keys).agg(F.max("ts").alias("_mx"))
+    earlier = Window.partitionBy("user_pseudo_id").orderBy(minute_secs).rangeBetween(
+        Window.unboundedPreceding, -1)
+    carry = (summary.unionByName(p.select(*keys).distinct(), allowMissingColumns=True)
+             .withColumn("_carry", F.max("_mx").over(earlier))
+             .groupBy(*keys).agg(F.max("_carry").alias("_carry")))
+    return (within.join(carry, keys, "left")
+            .withColumn("_last", F.greatest("_in", "_carry"))
+            .drop("ts", "_m", "_in", "_carry"))
+
+
 def multi_touch(events: DataFrame, as_of, days: int = LOOKBACK_DAYS, window_days: int = 30,
                 medium: str = INFLUENCER) -> DataFrame:
     """Linear multi-touch credit of purchases to creator campaigns.
@@ -67,7 +103,9 @@ def multi_touch(events: DataFrame, as_of, days: int = LOOKBACK_DAYS, window_days
 
     Columns: campaign, touched_purchases (purchases the campaign shares in),
     credited_purchases and credited_revenue (its linear shares), and
-    last_touch_purchases (purchases whose latest touch was this campaign).
+    last_touch_purchases (purchases whose latest touch at or before the
+    purchase was this campaign; campaigns touched at that same instant
+    each count it).
     """
     e = in_window(events, as_of, days).where(F.col("user_pseudo_id").isNotNull())
     p = F.col("event_params")
@@ -76,9 +114,10 @@ def multi_touch(events: DataFrame, as_of, days: int = LOOKBACK_DAYS, window_days
                  first_param(p, "campaign", "string_value").alias("campaign"),
                  first_param(p, "transaction_id", "string_value").alias("tid"),
                  first_param(p, "value", "double_value").alias("value"))
-    touches = (e.where((F.col("medium") == F.lit(medium)) & F.col("campaign").isNotNull())
-               .groupBy("user_pseudo_id", "campaign", F.to_date("event_timestamp").alias("_day"))
-               .agg(F.min("event_timestamp").alias("first_touch"), F.max("event_timestamp").alias("last_touch")))
+    touch_rows = (e.where((F.col("medium") == F.lit(medium)) & F.col("campaign").isNotNull())
+                  .select("user_pseudo_id", "campaign", F.col("event_timestamp").alias("ts")))
+    touches = (touch_rows.groupBy("user_pseudo_id", "campaign", F.to_date("ts").alias("_day"))
+               .agg(F.min("ts").alias("first_touch")))
     buys = e.where(F.col("event_name") == "purchase")
     keyed = buys.where(F.col("tid").isNotNull()).groupBy("user_pseudo_id", "tid").agg(
         F.min_by(F.coalesce(F.col("value"), F.lit(0.0)), "event_timestamp").alias("value"),
@@ -88,7 +127,7 @@ def multi_touch(events: DataFrame, as_of, days: int = LOOKBACK_DAYS, window_days
         "user_pseudo_id", F.col("event_timestamp").alias("bought_at"),
         F.coalesce(F.col("value"), F.lit(0.0)).alias("value")).agg(F.count(F.lit(1)).alias("n")) \
         .withColumn("tid", F.lit(None).cast("string"))
-    purchases = keyed.unionByName(unkeyed).withColumn(
+    purchases = latest_touch_before(keyed.unionByName(unkeyed), touch_rows).withColumn(
         "purchase_id", F.struct("user_pseudo_id", "tid", "bought_at", "value"))
     # The day a touch happened is part of the equi-join key: each purchase is
     # repeated once per day it can credit (its own day and ``window_days``
@@ -105,14 +144,16 @@ def multi_touch(events: DataFrame, as_of, days: int = LOOKBACK_DAYS, window_days
     hits = b.join(t, cond).groupBy("b.purchase_id", "t.campaign").agg(
         F.first("b.value").alias("value"),
         F.first("b.n").alias("n"),
-        F.max(F.when(F.col("t.last_touch") <= F.col("b.bought_at"), F.col("t.last_touch"))
-              .otherwise(F.col("t.first_touch"))).alias("latest"))
-    from pyspark.sql import Window
+        F.first("b._last").alias("_last"))
+    # A campaign is the last touch when it was touched at the purchase's latest touch instant.
+    at_last = touch_rows.distinct().select(
+        "user_pseudo_id", "campaign", F.col("ts").alias("_last"), F.lit(True).alias("is_last"))
+    hits = (hits.withColumn("user_pseudo_id", F.col("purchase_id.user_pseudo_id"))
+            .join(at_last, ["user_pseudo_id", "campaign", "_last"], "left"))
     per_purchase = Window.partitionBy("purchase_id")
     shares = hits.select(
-        "campaign", "value", "n",
-        (F.lit(1.0) / F.count(F.lit(1)).over(per_purchase)).alias("share"),
-        (F.col("latest") == F.max("latest").over(per_purchase)).alias("is_last"))
+        "campaign", "value", "n", "is_last",
+        (F.lit(1.0) / F.count(F.lit(1)).over(per_purchase)).alias("share"))
     return shares.groupBy("campaign").agg(
         F.sum("n").alias("touched_purchases"),
         F.sum(F.col("share") * F.col("n")).alias("credited_purchases"),

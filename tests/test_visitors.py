@@ -29,6 +29,12 @@ EVENTS = [
     touch("b", "c1", 0), touch("b", "c1", 1), buy("b", 2, 30.0), buy("b", 2, 30.0),  # two id-less purchases
     touch("c", "c9", 0, medium="cpc"), buy("c", 3, 7.0, "t9"),                         # no influencer touch
     touch("d", "c4", -60 * 24 * 40), buy("d", 0, 5.0, "t4"),                           # touch too old
+    # c5 touches before and after the purchase on the same day; c6 sits between its first two touches.
+    touch("e", "c5", 0), touch("e", "c6", 30), touch("e", "c5", 45), buy("e", 50, 9.0, "t5"),
+    touch("e", "c5", 55),
+    touch("f", "c7", 0.5), touch("f", "c8", 0.5), buy("f", 0.5, 4.0, "t6"),             # tie at the purchase instant
+    touch("g", "c1", -60 * 24 * 3), touch("g", "c2", -1.5), buy("g", 0.25, 2.0, "t7"),  # latest touch in an earlier minute
+    touch("g", "c1", 0.75),
 ]
 
 
@@ -45,23 +51,27 @@ def brute_force(events, window_days=30):
             if (p.user_pseudo_id, tid) in seen:
                 continue
             seen.add((p.user_pseudo_id, tid))
-        touches = set()
+        touches = {}
         for _, t in e[e.user_pseudo_id == p.user_pseudo_id].iterrows():
             ps = {x["key"]: x["value"]["string_value"] for x in t.event_params}
             if ps.get("medium") == "influencer" and ps.get("campaign") and t.event_timestamp <= p.event_timestamp \
                     and t.event_timestamp.date() >= p.event_timestamp.date() - dt.timedelta(days=window_days):
-                touches.add(ps["campaign"])
-        for c in touches:
-            n, cp, cr = out.get(c, (0, 0.0, 0.0))
-            out[c] = (n + 1, cp + 1 / len(touches), cr + value / len(touches))
+                touches[ps["campaign"]] = max(touches.get(ps["campaign"], t.event_timestamp), t.event_timestamp)
+        latest = max(touches.values(), default=None)
+        for c, last in touches.items():
+            n, cp, cr, lt = out.get(c, (0, 0.0, 0.0, 0))
+            out[c] = (n + 1, cp + 1 / len(touches), cr + value / len(touches), lt + (last == latest))
     return out
 
 
 def test_multi_touch_matches_brute_force(spark):
-    got = {r.campaign: (r.touched_purchases, round(r.credited_purchases, 9), round(r.credited_revenue, 9))
+    got = {r.campaign: (r.touched_purchases, round(r.credited_purchases, 9), round(r.credited_revenue, 9),
+                        r.last_touch_purchases)
            for r in visitors.multi_touch(events_df(spark, EVENTS), "2024-07-08").collect()}
-    want = {c: (n, round(a, 9), round(b, 9)) for c, (n, a, b) in brute_force(EVENTS).items()}
+    want = {c: (n, round(a, 9), round(b, 9), lt) for c, (n, a, b, lt) in brute_force(EVENTS).items()}
     assert got == want
+    assert got["c5"][3] == 1 and got["c6"][3] == 0          # c5's touch at 45 is the latest; the one at 55 is too late
+    assert got["c7"][3] == 1 and got["c8"][3] == 1          # a touch at the purchase instant counts, ties share it
 
 
 def test_sessions_take_landing_campaign_of_earliest_tagged_event(spark):
