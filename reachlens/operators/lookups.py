@@ -33,7 +33,7 @@ def small_side(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
 def unique_lookup(df: DataFrame, key: str, *values: str) -> DataFrame:
     """Project a lookup to ``key`` and ``values`` with one row per key.
 
-    Lookup keys are unique by contract; de-duplicating here guarantees that a
+    Lookup keys are meant to be unique; de-duplicating here guarantees that a
     lookup join can never multiply fact rows.
     """
     cols = [key, *values]

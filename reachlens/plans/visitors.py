@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reachlens.functions.dates import parse_compact_date
 from reachlens.functions.params import first_param, has_param
 from reachlens.functions.text import strip
 from reachlens.plans.traffic import INFLUENCER, LOOKBACK_DAYS, in_window, newest_shard_day, to_date
@@ -53,6 +54,66 @@ def first_touch(events: DataFrame, medium: str = INFLUENCER) -> DataFrame:
         F.min("event_timestamp").alias("first_seen"))
 
 
+SESSION_KEYS = ("user_pseudo_id", "stream_id", "ga_session_id")
+
+
+def session_attribution(events: DataFrame, as_of, days: int = LOOKBACK_DAYS,
+                        medium: str = INFLUENCER) -> DataFrame:
+    """Traffic credited by the campaign a session landed on.
+
+    The daily report credits a purchase only when the purchase event itself
+    carries the creator tags. Here each session (visitor, stream,
+    ``ga_session_id``) inherits the tags of its landing event, the earliest
+    event carrying a campaign parameter (ties broken by campaign, medium,
+    source, then day), and every purchase in the session is credited to that
+    landing. Sessions whose landing medium is exactly ``medium`` count; the
+    day is the landing event's ``event_date``.
+
+    Purchases count each transaction id once per session, valued by the
+    double slot of its earliest firing; purchases without an id count singly.
+    One scan feeds two partially aggregated levels, per (session,
+    transaction id) and per session, and only tagged and purchase events are
+    shuffled, so a session with very many events is combined on the map side.
+
+    Columns: date, creator (landing source), campaign, sessions,
+    purchasing_sessions, transactions, revenue.
+    """
+    p = F.col("event_params")
+    e = in_window(events, as_of, days).select(
+        "user_pseudo_id", "stream_id",
+        first_param(p, "ga_session_id", "int_value").alias("ga_session_id"),
+        (F.col("event_name") == "purchase").alias("_buy"),
+        has_param(p, "campaign").alias("_tagged"),
+        F.struct(F.col("event_timestamp").alias("ts"),
+                 first_param(p, "campaign", "string_value").alias("campaign"),
+                 first_param(p, "medium", "string_value").alias("medium"),
+                 first_param(p, "source", "string_value").alias("source"),
+                 parse_compact_date(F.col("event_date")).alias("date")).alias("_landing"),
+        F.struct(F.col("event_timestamp").alias("ts"),
+                 F.coalesce(first_param(p, "value", "double_value"), F.lit(0.0)).alias("value")).alias("_sale"),
+        first_param(p, "transaction_id", "string_value").alias("tid"),
+    ).where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()
+            & (F.col("_buy") | F.col("_tagged")))
+    loose = F.col("_buy") & F.col("tid").isNull()
+    per_tid = e.groupBy(*SESSION_KEYS, F.when(F.col("_buy"), F.col("tid")).alias("_tid")).agg(
+        F.min(F.when(F.col("_tagged"), F.col("_landing"))).alias("_landing"),
+        F.min(F.when(F.col("_buy") & F.col("tid").isNotNull(), F.col("_sale")))["value"].alias("_first_value"),
+        F.count_if(loose).alias("_loose"),
+        F.sum(F.when(loose, F.col("_sale.value"))).alias("_loose_value"))
+    per_session = per_tid.groupBy(*SESSION_KEYS).agg(
+        F.min("_landing").alias("_landing"),
+        (F.count("_tid") + F.sum("_loose")).alias("transactions"),
+        (F.coalesce(F.sum("_first_value"), F.lit(0.0))
+         + F.coalesce(F.sum("_loose_value"), F.lit(0.0))).alias("revenue"))
+    landed = per_session.where(F.col("_landing.medium") == F.lit(medium))
+    return landed.groupBy(F.col("_landing.date").alias("date"), F.col("_landing.source").alias("creator"),
+                          F.col("_landing.campaign").alias("campaign")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("transactions") > 0).alias("purchasing_sessions"),
+        F.sum("transactions").cast("bigint").alias("transactions"),
+        F.sum("revenue").alias("revenue"))
+
+
 def latest_touch_before(purchases: DataFrame, touches: DataFrame) -> DataFrame:
     """``purchases`` with ``_last``: the latest ``touches.ts`` of the same visitor
     at or before ``bought_at`` (null when there is none).
@@ -174,3 +235,10 @@ def multi_touch_attribution(spark: SparkSession, root: str, as_of=None, days: in
     events = read_web_events(spark, root)
     as_of = newest_shard_day(events) if as_of is None else to_date(as_of)
     return multi_touch(events, as_of, days, window_days)
+
+
+def session_attributed_traffic(spark: SparkSession, root: str, as_of=None,
+                               days: int = LOOKBACK_DAYS) -> DataFrame:
+    events = read_web_events(spark, root)
+    as_of = newest_shard_day(events) if as_of is None else to_date(as_of)
+    return session_attribution(events, as_of, days)

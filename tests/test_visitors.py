@@ -84,3 +84,25 @@ def test_sessions_take_landing_campaign_of_earliest_tagged_event(spark):
            event("20240115", "page_view", [param("ga_session_id", s="not-int")], ts=at(6))]
     got = rows(visitors.sessions(events_df(spark, evs)))
     assert got == rows([("u1", "1", 77, "20240115", at(1), at(5), 5, 2, 1, "first", "m1")])
+
+
+def test_session_attribution_credits_purchases_to_the_landing_campaign(spark):
+    def sid(n, *extra):
+        return [param("ga_session_id", i=n), *extra]
+    tags = [param("source", s="ig"), param("medium", s="influencer"), param("campaign", s="c1")]
+    evs = [
+        event("20240115", "session_start", sid(1, *tags), ts=at(0)),
+        event("20240115", "page_view", sid(1, param("campaign", s="c2"), param("medium", s="cpc")), ts=at(1)),
+        event("20240115", "purchase", sid(1, param("transaction_id", s="t1"), param("value", d=10.0)), ts=at(2)),
+        event("20240115", "purchase", sid(1, param("transaction_id", s="t1"), param("value", d=99.0)), ts=at(3)),
+        event("20240115", "purchase", sid(1, param("value", d=1.5)), ts=at(4)),
+        event("20240115", "purchase", sid(1, param("value", i=7)), ts=at(5)),          # value in the int slot
+        event("20240115", "session_start", sid(2, *tags), user="u2", ts=at(0)),       # no purchase
+        event("20240115", "session_start", sid(3, param("campaign", s="c9"), param("medium", s="cpc")),
+              user="u3", ts=at(0)),
+        event("20240115", "purchase", sid(3, param("transaction_id", s="t3")), user="u3", ts=at(1)),
+        event("20240115", "purchase", sid(4, param("transaction_id", s="t4")), user="u4", ts=at(1)),  # untagged
+        event("20240115", "session_start", tags, user="u5", ts=at(0)),                # no session id
+    ]
+    got = rows(visitors.session_attribution(events_df(spark, evs), "2024-01-20"))
+    assert got == rows([(dt.date(2024, 1, 15), "ig", "c1", 2, 1, 3, 11.5)])
