@@ -6,49 +6,66 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from reachlens.schemas import WEB_EVENTS
 
 SLOTS = ("string_value", "int_value", "float_value", "double_value")
+# Element type of the event parameter list.
+PARAM = WEB_EVENTS["event_params"].dataType.elementType
+
 
+def param_keys(params: Column) -> Column:
+    """The keys of ``params`` in order (empty for a NULL list).
 
-def param_matches(params: Column, key: str) -> Column:
-    """Elements of ``params`` whose key equals ``key`` (exact, case-sensitive)."""
-    return F.filter(params, lambda p: p["key"] == F.lit(key))
+    Read through ``coalesce`` rather than as ``params.key`` directly: a bare
+    nested-field read lets nested-column pruning keep only the keys below an
+    exchange while the value lookups still need the whole list, which fails
+    the plan on repartitioned input.
+    """
+    return F.coalesce(params, F.array().cast(T.ArrayType(PARAM)))["key"]
+
+
+def param_position(params: Column, key: str) -> Column:
+    """1-based position of the first element with ``key`` (exact, case-sensitive); 0 if absent.
+
+    A plain ``array_position`` over the key array inside generated code; no
+    lambda is evaluated per element.
+    """
+    return F.array_position(param_keys(params), F.lit(key))
 
 
 def first_param(params: Column, key: str, slot: str) -> Column:
     """Value slot of the first element with ``key``; NULL when the key is absent."""
-    return F.get(param_matches(params, key), 0)["value"][slot]
+    return F.get(params, (param_position(params, key) - 1).cast("int"))["value"][slot]
 
 
 def has_param(params: Column, key: str) -> Column:
     """True when the list holds at least one element with ``key``."""
-    return F.exists(params, lambda p: p["key"] == F.lit(key))
+    return F.array_contains(param_keys(params), F.lit(key))
 
 
-def unique_param_map(params: Column, keys: Iterable[str]) -> Column:
-    """Map key -> value struct for ``keys``, failing the job if one repeats.
+def unrepeated_params(params: Column, keys: Iterable[str]) -> Column:
+    """TRUE for an event in which none of ``keys`` occurs twice; otherwise the job fails.
 
     A scalar lookup of a key that occurs twice in one event is ambiguous, so
     the job stops with an error naming the problem instead of picking one.
-    Keys outside ``keys`` (for example a repeated ``page_location``) are ignored.
+    Keys outside ``keys`` (for example a repeated ``page_location``) are
+    ignored. Occurrences of ``keys`` (key list minus the list with them
+    removed) must equal the number of distinct ones present. It is meant to
+    be the first conjunct of a filter so every scanned event is checked.
     """
-    wanted = F.array(*[F.lit(k) for k in keys])
-    picked = F.filter(params, lambda p: F.array_contains(wanted, p["key"]))
-    as_map = F.map_from_entries(picked)
-    # map_from_entries keeps one entry per key, so fewer entries than picked
-    # elements means a key repeated (checked explicitly, whatever the
-    # session's duplicate-key policy).
-    repeated = F.size(as_map) != F.size(picked)
+    keys = list(keys)
+    names = param_keys(params)
+    rest = names
+    for k in keys:
+        rest = F.array_remove(rest, F.lit(k))
+    occurrences = F.size(names) - F.size(rest)
+    distinct = F.size(F.array_intersect(names, F.array(*[F.lit(k) for k in keys])))
     return F.when(
-        repeated,
-        F.raise_error(F.concat(F.lit("event parameter repeated within one event: "),
-                               F.array_join(F.transform(picked, lambda p: p["key"]), ","))),
-    ).otherwise(as_map)
-
-
-def map_param(param_map: Column, key: str, slot: str) -> Column:
-    """Value slot of ``key`` in a map from :func:`unique_param_map`; NULL if absent."""
-    return F.try_element_at(param_map, F.lit(key))[slot]
+        occurrences != distinct,
+        F.raise_error(F.concat(F.lit("event parameter repeated within one event: "), F.array_join(names, ","))),
+    ).otherwise(F.lit(True))
 
 
 def visitor_key(user: Column, stream: Column) -> Column:

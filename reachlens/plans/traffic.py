@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.functions.dates import INTRADAY_PREFIX, parse_compact_date, shard_day, week_start
-from reachlens.functions.params import (first_param, map_param, unique_param_map,
-                                        visitor_key)
+from reachlens.functions.params import first_param, unrepeated_params, visitor_key
 from reachlens.sources.events import read_web_events
 
 INFLUENCER = "influencer"
@@ -85,21 +84,20 @@ def report_events(events: DataFrame, as_of, days: int = LOOKBACK_DAYS,
     e = in_window(events, as_of, days)
     if event_names is not None:
         e = e.where(F.col("event_name").isin(list(event_names)))
-    # The map is built once in its own projection: lambda variables get fresh
-    # ids per use, so repeating the expression would defeat common
-    # subexpression elimination and rebuild it for every parameter.
-    e = e.withColumn("_params", unique_param_map(F.col("event_params"), REPORT_PARAMS))
-    m = F.col("_params")
-    e = e.select(
+    p = F.col("event_params")
+    # The repeat check comes first, so every event in the window is checked,
+    # not only those the medium test keeps.
+    e = e.where(unrepeated_params(p, REPORT_PARAMS)
+                & (first_param(p, "medium", "string_value") == F.lit(medium)))
+    return e.select(
         parse_compact_date(F.col("event_date")).alias("date"),
-        map_param(m, "source", "string_value").alias("creator"),
-        map_param(m, "campaign", "string_value").alias("campaign"),
-        map_param(m, "medium", "string_value").alias("medium"),
-        map_param(m, "value", "double_value").alias("revenue"),
+        first_param(p, "source", "string_value").alias("creator"),
+        first_param(p, "campaign", "string_value").alias("campaign"),
+        first_param(p, "medium", "string_value").alias("medium"),
+        first_param(p, "value", "double_value").alias("revenue"),
         "event_name", "user_pseudo_id", "stream_id", "platform", "event_timestamp",
         "event_params", "shard",
     )
-    return e.where(F.col("medium") == F.lit(medium))
 
 
 def _sessions_purchases(e: DataFrame, keys: list[str], purchase_match: Column,

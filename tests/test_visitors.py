@@ -106,3 +106,14 @@ def test_session_attribution_credits_purchases_to_the_landing_campaign(spark):
     ]
     got = rows(visitors.session_attribution(events_df(spark, evs), "2024-01-20"))
     assert got == rows([(dt.date(2024, 1, 15), "ig", "c1", 2, 1, 3, 11.5)])
+
+
+def test_visitor_jobs_do_not_depend_on_partitioning(spark):
+    from reachlens.sources.events import read_web_events
+    from tests.conftest import data_dir
+    events = read_web_events(spark, data_dir("sf0.001"))
+    shuffled = events.repartition(3, "user_pseudo_id")
+    assert rows(visitors.sessions(events)) == rows(visitors.sessions(shuffled))
+    assert rows(visitors.session_attribution(events, "2026-06-30")) == \
+        rows(visitors.session_attribution(shuffled, "2026-06-30"))
+    assert rows(visitors.multi_touch(events, "2026-06-30")) == rows(visitors.multi_touch(shuffled, "2026-06-30"))
