@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.functions.dates import is_intraday, parse_compact_date, shard_day
-from reachlens.functions.params import SLOTS, first_param
+from reachlens.functions.params import SLOTS, first_param, param_keys
 from reachlens.sources.events import read_web_events
 
 INFLUENCER = "influencer"
@@ -86,11 +86,14 @@ def param_usage(events: DataFrame) -> DataFrame:
     ``array_position`` points at it, and the key's count is the list size
     minus the size after ``array_remove``.
     """
-    keys = F.transform(F.col("event_params"), lambda p: p["key"])
+    keys = param_keys(F.col("event_params"))
+    nulls = F.size(keys) - F.size(F.array_compact(keys))
     per_event = events.select(
         "event_name", "event_params", keys.alias("_keys"),
-        F.array_position(F.transform(keys, lambda k: k.isNull()), True).alias("_first_null"),
-        (F.size(keys) - F.size(F.array_compact(keys))).alias("_nulls"))
+        # Only lists holding a NULL key need the per-element search for it.
+        F.when(nulls > 0, F.array_position(F.transform(keys, lambda k: k.isNull()), True))
+        .alias("_first_null"),
+        nulls.alias("_nulls"))
     e = per_event.select("event_name", "_keys", "_first_null", "_nulls",
                          F.posexplode("event_params").alias("pos", "p"))
     key = F.col("p.key")
