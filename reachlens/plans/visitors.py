@@ -9,6 +9,7 @@ from reachlens.functions.dates import parse_compact_date
 from reachlens.functions.params import first_param, has_param
 from reachlens.functions.text import strip
 from reachlens.plans.traffic import INFLUENCER, LOOKBACK_DAYS, in_window, newest_shard_day, to_date
+from reachlens.session import state_root
 from reachlens.sources.events import read_web_events
 
 
@@ -175,7 +176,15 @@ def multi_touch(events: DataFrame, as_of, days: int = LOOKBACK_DAYS, window_days
                  first_param(p, "campaign", "string_value").alias("campaign"),
                  first_param(p, "transaction_id", "string_value").alias("tid"),
                  first_param(p, "value", "double_value").alias("value"))
-    touch_rows = (e.where((F.col("medium") == F.lit(medium)) & F.col("campaign").isNotNull())
+    is_touch = (F.col("medium") == F.lit(medium)) & F.col("campaign").isNotNull()
+    # Touches and purchases are cut from one scan of the events and written
+    # once to the shared checkpoint folder; the branches below (touch days,
+    # the two as-of levels, the last-touch lookup, purchases) read that small
+    # table instead of scanning the events again, and a lost executor
+    # recomputes nothing upstream of it.
+    state_root(events.sparkSession)
+    e = e.where(is_touch | (F.col("event_name") == "purchase")).checkpoint()
+    touch_rows = (e.where(is_touch)
                   .select("user_pseudo_id", "campaign", F.col("event_timestamp").alias("ts")))
     touches = (touch_rows.groupBy("user_pseudo_id", "campaign", F.to_date("ts").alias("_day"))
                .agg(F.min("ts").alias("first_touch")))
