@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reachlens.functions.dates import parse_publish_date, week_start
 from reachlens.functions.formatting import kpi_line
@@ -84,3 +85,29 @@ def test_kpi_line(spark):
     got = [r[0] for r in df.select(kpi_line(F.col("s"), F.col("v"))).collect()]
     assert got == ["Spend: £1,234.50  |  Conv. value: £2,469.00  |  ROAS: 2.0x",
                    "Spend: £0.00  |  Conv. value: £10.00  |  ROAS: n/ax"]
+
+
+def test_parameter_reads_on_odd_lists(spark):
+    from pyspark.errors import PySparkException
+
+    from reachlens.functions.params import first_param, has_param, unrepeated_params
+    from reachlens.schemas import WEB_EVENTS
+    el = WEB_EVENTS["event_params"].dataType
+
+    def p(key, s=None, d=None):
+        return {"key": key, "value": {"string_value": s, "int_value": None, "float_value": None, "double_value": d}}
+
+    lists = [None, [], [p(None, "x"), p("source", "a"), p("page_location", "u"), p("page_location", "v")],
+             [p("value", d=2.5), p("source", "b")]]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lists)], T.StructType(
+        [T.StructField("i", T.IntegerType()), T.StructField("p", el)]))
+    got = df.orderBy("i").select(first_param(F.col("p"), "source", "string_value"),
+                                 first_param(F.col("p"), "value", "double_value"),
+                                 has_param(F.col("p"), "source"),
+                                 unrepeated_params(F.col("p"), ["source", "value"])).collect()
+    assert [tuple(r) for r in got] == [(None, None, False, True), (None, None, False, True),
+                                       ("a", None, True, True), ("b", 2.5, True, True)]
+    twice = spark.createDataFrame([(0, [p("value", d=1.0), p("source", "a"), p("value", d=2.0)])],
+                                  T.StructType([T.StructField("i", T.IntegerType()), T.StructField("p", el)]))
+    with pytest.raises(PySparkException):
+        twice.where(unrepeated_params(F.col("p"), ["source", "value"])).collect()
