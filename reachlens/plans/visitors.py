@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachlens.functions.dates import parse_compact_date
@@ -56,6 +56,19 @@ def first_touch(events: DataFrame, medium: str = INFLUENCER) -> DataFrame:
 
 
 SESSION_KEYS = ("user_pseudo_id", "stream_id", "ga_session_id")
+# Steps of the shop funnel after a session starts, in order.
+FUNNEL_STEPS = ("view_item", "add_to_cart", "begin_checkout", "purchase")
+
+
+def landing_candidate(params: Column) -> Column:
+    """An event's bid to be its session's landing: the smallest of these
+    structs over a session's events with a campaign parameter is the landing
+    (earliest time, ties broken by campaign, medium, source, then day)."""
+    return F.struct(F.col("event_timestamp").alias("ts"),
+                    first_param(params, "campaign", "string_value").alias("campaign"),
+                    first_param(params, "medium", "string_value").alias("medium"),
+                    first_param(params, "source", "string_value").alias("source"),
+                    parse_compact_date(F.col("event_date")).alias("date"))
 
 
 def session_attribution(events: DataFrame, as_of, days: int = LOOKBACK_DAYS,
@@ -85,11 +98,7 @@ def session_attribution(events: DataFrame, as_of, days: int = LOOKBACK_DAYS,
         first_param(p, "ga_session_id", "int_value").alias("ga_session_id"),
         (F.col("event_name") == "purchase").alias("_buy"),
         has_param(p, "campaign").alias("_tagged"),
-        F.struct(F.col("event_timestamp").alias("ts"),
-                 first_param(p, "campaign", "string_value").alias("campaign"),
-                 first_param(p, "medium", "string_value").alias("medium"),
-                 first_param(p, "source", "string_value").alias("source"),
-                 parse_compact_date(F.col("event_date")).alias("date")).alias("_landing"),
+        landing_candidate(p).alias("_landing"),
         F.struct(F.col("event_timestamp").alias("ts"),
                  F.coalesce(first_param(p, "value", "double_value"), F.lit(0.0)).alias("value")).alias("_sale"),
         first_param(p, "transaction_id", "string_value").alias("tid"),
@@ -115,6 +124,42 @@ def session_attribution(events: DataFrame, as_of, days: int = LOOKBACK_DAYS,
         F.sum("revenue").alias("revenue"))
 
 
+def funnel_by_campaign(events: DataFrame, as_of, days: int = LOOKBACK_DAYS,
+                    medium: str = INFLUENCER) -> DataFrame:
+    """Shop funnel of the sessions each creator campaign brought in.
+
+    Sessions (visitor, stream, ``ga_session_id``) are credited to their
+    landing event as in :func:`session_attribution`; a session reaches a
+    step when it holds at least one event of that name. Only tagged events
+    and funnel-step events are shuffled, and each session is reduced to one
+    row (combined on the map side) before the per-campaign totals.
+
+    Columns: creator (landing source), campaign, sessions, viewed_item,
+    added_to_cart, began_checkout, purchased (sessions reaching each step)
+    and conversion (purchased / sessions).
+    """
+    p = F.col("event_params")
+    steps = list(FUNNEL_STEPS)
+    e = in_window(events, as_of, days).select(
+        "user_pseudo_id", "stream_id", "event_name",
+        first_param(p, "ga_session_id", "int_value").alias("ga_session_id"),
+        has_param(p, "campaign").alias("_tagged"),
+        landing_candidate(p).alias("_landing"),
+    ).where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()
+            & (F.col("_tagged") | F.col("event_name").isin(steps)))
+    per_session = e.groupBy(*SESSION_KEYS).agg(
+        F.min(F.when(F.col("_tagged"), F.col("_landing"))).alias("_landing"),
+        *[F.max((F.col("event_name") == F.lit(step)).cast("int")).alias(step) for step in steps])
+    landed = per_session.where(F.col("_landing.medium") == F.lit(medium))
+    out = landed.groupBy(F.col("_landing.source").alias("creator"), F.col("_landing.campaign").alias("campaign")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("view_item").cast("bigint").alias("viewed_item"),
+        F.sum("add_to_cart").cast("bigint").alias("added_to_cart"),
+        F.sum("begin_checkout").cast("bigint").alias("began_checkout"),
+        F.sum("purchase").cast("bigint").alias("purchased"))
+    return out.withColumn("conversion", F.col("purchased") / F.col("sessions"))
+
+
 def latest_touch_before(purchases: DataFrame, touches: DataFrame) -> DataFrame:
     """``purchases`` with ``_last``: the latest ``touches.ts`` of the same visitor
     at or before ``bought_at`` (null when there is none).
@@ -251,3 +296,10 @@ def session_attributed_traffic(spark: SparkSession, root: str, as_of=None,
     events = read_web_events(spark, root)
     as_of = newest_shard_day(events) if as_of is None else to_date(as_of)
     return session_attribution(events, as_of, days)
+
+
+def campaign_funnel(spark: SparkSession, root: str, as_of=None,
+                    days: int = LOOKBACK_DAYS) -> DataFrame:
+    events = read_web_events(spark, root)
+    as_of = newest_shard_day(events) if as_of is None else to_date(as_of)
+    return funnel_by_campaign(events, as_of, days)

@@ -117,3 +117,24 @@ def test_visitor_jobs_do_not_depend_on_partitioning(spark):
     assert rows(visitors.session_attribution(events, "2026-06-30")) == \
         rows(visitors.session_attribution(shuffled, "2026-06-30"))
     assert rows(visitors.multi_touch(events, "2026-06-30")) == rows(visitors.multi_touch(shuffled, "2026-06-30"))
+
+
+def test_funnel_counts_sessions_reaching_each_step(spark):
+    tags = [param("source", s="ig"), param("medium", s="influencer"), param("campaign", s="c1")]
+
+    def sid(n, *extra):
+        return [param("ga_session_id", i=n), *extra]
+    evs = [
+        event("20240115", "session_start", sid(1, *tags), ts=at(0)),
+        event("20240115", "view_item", sid(1), ts=at(1)),
+        event("20240115", "view_item", sid(1), ts=at(2)),                        # counted once per session
+        event("20240115", "add_to_cart", sid(1), ts=at(3)),
+        event("20240115", "purchase", sid(1, param("transaction_id", s="t")), ts=at(4)),
+        event("20240115", "session_start", sid(2, *tags), user="u2", ts=at(0)),
+        event("20240115", "view_item", sid(2), user="u2", ts=at(1)),
+        event("20240115", "session_start", sid(3, param("medium", s="cpc"), param("campaign", s="c9")),
+              user="u3", ts=at(0)),
+        event("20240115", "purchase", sid(3), user="u3", ts=at(1)),               # landed on another medium
+    ]
+    got = rows(visitors.funnel_by_campaign(events_df(spark, evs), "2024-01-20"))
+    assert got == rows([("ig", "c1", 2, 2, 1, 0, 1, 0.5)])
