@@ -138,3 +138,12 @@ def test_funnel_counts_sessions_reaching_each_step(spark):
     ]
     got = rows(visitors.funnel_by_campaign(events_df(spark, evs), "2024-01-20"))
     assert got == rows([("ig", "c1", 2, 2, 1, 0, 1, 0.5)])
+
+
+def test_multi_touch_reads_its_checkpoint_not_the_event_files(spark):
+    from reachlens.sources.events import read_web_events
+    from tests.conftest import data_dir
+    df = visitors.multi_touch(read_web_events(spark, data_dir("sf0.001")), "2026-06-30")
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan
