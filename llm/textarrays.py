@@ -14,6 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
+RUN_BYTES = 1 << 19
+BASE = 0x5851F42D4C957F2D
+INVERSE = pow(BASE, -1, 2**64)
+_POWERS: dict[int, np.ndarray] = {}
 _U = np.uint64
 _RANDOM = np.random.Generator(np.random.PCG64(20240611))
 _BYTE = _RANDOM.integers(1, 2**64, 256, dtype=np.uint64)
@@ -56,6 +60,14 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def text_blocks(column: pa.Array,
+                size: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """First and last row, bytes and offsets of each block of a text column."""
+    data, offsets = text_bytes(column)
+    for a, b in blocks(offsets, size):
+        yield a, b, data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray,
                space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every maximal run of non-space bytes; a run ends where its text ends."""
@@ -69,20 +81,41 @@ def word_spans(data: np.ndarray, offsets: np.ndarray,
     return starts, ends
 
 
+def powers(base: int, n: int) -> np.ndarray:
+    """The first `n` powers of an odd number, modulo 2**64."""
+    known = _POWERS.get(base, np.ones(1, dtype=np.uint64))
+    if len(known) < n:
+        known = np.full(max(n, RUN_BYTES + 4096), base, dtype=np.uint64)
+        known[0] = 1
+        _POWERS[base] = known = np.multiply.accumulate(known)
+    return known[:n]
+
+
+def prefix_hashes(values: np.ndarray) -> np.ndarray:
+    """Running polynomial sums; `range_hashes` turns two of them into the hash of what lies between."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * powers(BASE, len(values)), out=sums[1:])
+    return sums
+
+
+def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the ranges of values that `prefix_hashes` summed."""
+    return mix((sums[ends] - sums[starts]) * powers(INVERSE, len(sums))[starts] + (ends - starts).astype(np.uint64))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                 fold: np.ndarray | None = None) -> np.ndarray:
-    """A 64-bit hash of each byte span; `fold` maps bytes first, for instance to lower case."""
-    if not len(starts):
-        return np.zeros(0, dtype=np.uint64)
+    """A 64-bit hash of each byte span, in ascending order; `fold` maps bytes first, as to lower case."""
     table = _BYTE if fold is None else _BYTE[fold]
-    sizes = ends - starts
-    first = np.cumsum(sizes) - sizes
-    place = np.arange(int(sizes.sum()), dtype=np.int64) - np.repeat(first, sizes)
-    where = place + np.repeat(starts, sizes)
-    value = table[data[where]] * _PLACE[place & 0xFFFF]
-    if sizes.max() > len(_PLACE):
-        value *= (place >> 16).astype(np.uint64) * _U(2) + _U(1)
-    return mix(np.add.reduceat(value, first) + sizes.astype(np.uint64))
+    out = np.empty(len(starts), dtype=np.uint64)
+    i = 0
+    while i < len(starts):
+        left = int(starts[i])
+        j = max(i + 1, int(np.searchsorted(starts, left + RUN_BYTES)))
+        sums = prefix_hashes(table[data[left:int(ends[j - 1])]])
+        out[i:j] = range_hashes(sums, starts[i:j] - left, ends[i:j] - left)
+        i = j
+    return out
 
 
 def shingle_hashes(words: np.ndarray, counts: np.ndarray,
