@@ -11,9 +11,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from llm.textarrays import text_bytes
-from llm.tokens import WordTokenizer
+from llm.tokens import word_tokenizer
 
-TOKENS_AT_ONCE = 1 << 22
+TOKENS_AT_ONCE = 1 << 21
 Piece = tuple[int, int, int]  # length, row of the document, tokens of the document before the piece
 
 
@@ -37,7 +37,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, sho
     tiers = [window >> i for i in range((window // shortest).bit_length())]
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         task = TaskContext.get().partitionId() << 32
         packer = Packer(tiers, end_id, step_tokens, id_col)
         for batch in batches:
@@ -53,7 +53,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, sho
                                    "sequence_id long, offset long, sequence_tokens long, step_group long")
 
 
-def _parts(batch: pa.RecordBatch, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+def _parts(batch: pa.RecordBatch, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Slices of about `size` bytes of text."""
     ends = text_bytes(batch.column(1))[1]
     cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] + size, size)).clip(0, batch.num_rows))

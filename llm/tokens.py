@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -9,6 +11,7 @@ from llm.textarrays import ASCII_LOWER, SPACE, span_hashes
 
 SEPARATOR = "<|endoftext|>"
 WORDS_AT_ONCE = 256
+RUNS_AT_ONCE = 32
 _GLUE = {ord("'"), ord("|")}
 _ALNUM = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
 _PUNCT = np.array([32 < b < 127 and not chr(b).isalnum() and b not in _GLUE for b in range(256)])
@@ -35,7 +38,7 @@ class WordTokenizer:
     distinct words are remembered between calls; then memory starts anew, which changes no result.
     """
 
-    def __init__(self, path: str, most_words: int = 1 << 20) -> None:
+    def __init__(self, path: str, most_words: int = 3 << 19) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._separator = self._tokenizer.token_to_id(SEPARATOR)
         self._most = most_words
@@ -81,8 +84,8 @@ class WordTokenizer:
         for i in alone:
             texts[i] = ""
         runs = [SEPARATOR.join(texts[i:i + WORDS_AT_ONCE]) + SEPARATOR for i in range(0, len(texts), WORDS_AT_ONCE)]
-        found = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
-        ids = np.concatenate([np.array(x.ids, dtype=np.uint32) for x in found])
+        ids = np.concatenate([np.array(x.ids, dtype=np.uint32) for i in range(0, len(runs), RUNS_AT_ONCE)
+                              for x in self._tokenizer.encode_batch_fast(runs[i:i + RUNS_AT_ONCE], add_special_tokens=False)])
         stops = np.flatnonzero(ids == self._separator)
         at = np.concatenate(([0], stops[:-1] + 1))
         size = stops - at
@@ -91,8 +94,13 @@ class WordTokenizer:
         at[alone] = len(ids) + np.cumsum(size[alone]) - size[alone]
         base = len(self._ids)
         self._ids = np.concatenate([self._ids, ids, *extra])
-        known = np.concatenate([self._known, words])
-        order = np.argsort(known, kind="stable")
-        self._known = known[order]
-        self._at = np.concatenate([self._at, at + base])[order]
-        self._size = np.concatenate([self._size, size])[order]
+        place = np.searchsorted(self._known, words)
+        self._known = np.insert(self._known, place, words)
+        self._at = np.insert(self._at, place, at + base)
+        self._size = np.insert(self._size, place, size)
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this worker process, which keeps its words from task to task."""
+    return WordTokenizer(path)
