@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.language import fit_language_model, identify_languages
+from llm.near_duplicates import near_duplicates
 from llm.neighbours import nearest
 from llm.packing import pack_documents
 from llm.sharding import assign_shards
@@ -60,3 +61,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 4096 tokens."""
     packed = pack_documents(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles are 85 % alike; one of each group is kept."""
+    found = near_duplicates(table(spark, folder, "documents"), percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
