@@ -11,6 +11,7 @@ from llm.language import fit_language_model, identify_languages
 from llm.near_duplicates import near_duplicates
 from llm.neighbours import nearest
 from llm.packing import pack_documents
+from llm.repeats import repeated_spans, text_key
 from llm.sharding import assign_shards
 from llm.toxicity import build_toxicity_index, score_toxicity
 
@@ -67,3 +68,17 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles are 85 % alike; one of each group is kept."""
     found = near_duplicates(table(spark, folder, "documents"), percent=85)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that also occur elsewhere."""
+    docs = table(spark, folder, "documents")
+    cut = repeated_spans(docs, window=400).select(
+        "text_key", F.sha2("kept", 256).alias("cut_sha256"), F.size("spans").cast("long").alias("spans"),
+        (F.col("n_bytes") - F.octet_length("kept")).alias("removed"))
+    text = F.coalesce("text", F.lit(""))
+    whole = docs.select("doc_id", text_key("doc_id", "text").alias("text_key"), F.octet_length(text).cast("long").alias("n_bytes"),
+                        F.sha2(text, 256).alias("sha256"))
+    return whole.join(cut, "text_key", "left").select(
+        "doc_id", "n_bytes", F.coalesce("removed", F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("spans", F.lit(0)).cast("long").alias("n_spans"), F.coalesce("cut_sha256", "sha256").alias("kept_sha256"))
