@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from llm.fingerprints import fingerprints, likeness, printed
 from llm.language import fit_language_model, identify_languages
+from llm.mixing import mix_to_targets, with_topics
 from llm.near_duplicates import near_duplicates
 from llm.neighbours import nearest
+from llm.ordering import with_next
 from llm.packing import pack_documents
 from llm.repeats import repeated_spans, text_key
 from llm.sharding import assign_shards
@@ -82,3 +85,35 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return whole.join(cut, "text_key", "left").select(
         "doc_id", "n_bytes", F.coalesce("removed", F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("spans", F.lit(0)).cast("long").alias("n_spans"), F.coalesce("cut_sha256", "sha256").alias("kept_sha256"))
+
+
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edit of it, and how alike they and its successor are.
+
+    The edit replaces the second half of a text by as much of the beginning of the next document.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    rows = (with_next(docs, "doc_id", "text", buckets).withColumn("n_chars", F.char_length("text").cast("long"))
+            .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half),
+                                           F.substring("next_value", F.lit(1), half)))
+            .withColumn("edited_sha256", F.sha2("edited", 256)))
+    # The successor's own row has its fingerprint, but for the last row of a range.
+    texts = F.array(F.struct(F.lit(0).alias("kind"), F.col("text")), F.struct(F.lit(1).alias("kind"), F.col("edited").alias("text")),
+                    F.struct(F.lit(2).alias("kind"), F.when(F.col("is_last"), F.col("next_value")).alias("text")))
+    row = ["bucket", "place", "doc_id", "n_chars", "edited_sha256"]
+    versions = rows.select(*row, F.inline(texts)).where("text is not null")
+    found = fingerprints(versions, [*row, "kind"], "text").groupBy(*row).agg(
+        *(F.first(F.when(F.col("kind") == i, F.col("fingerprint")), ignorenulls=True).alias(name)
+          for i, name in enumerate(("own", "edit", "after"))))
+    after = F.coalesce("after", F.lead("own").over(Window.partitionBy("bucket").orderBy("place")))
+    return found.withColumn("after", after).select(
+        "doc_id", "n_chars", "edited_sha256", printed(F.col("own")).alias("fingerprint"), printed(F.col("edit")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("edit")).alias("near_edited"), likeness(F.col("own"), F.col("after")).alias("near_next"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The sampling probability of every document, and whether it is drawn, for balanced sources, languages and topics."""
+    docs = with_topics(table(spark, folder, "documents").select("doc_id", "source", "lang", "text")).drop("text")
+    return mix_to_targets(docs, F.col("words"), ["source", "lang", "topic"])
