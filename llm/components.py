@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     u, v = F.greatest(a, b).cast("long"), F.least(a, b).cast("long")
     links = settled(edges.select(u.alias("u"), v.alias("v")).where("u <> v").distinct())
     before = None
-    while (now := links.agg(F.count("*"), F.sum("v"), F.sum(F.xxhash64("u", "v").cast("decimal(20, 0)"))).first()) != before:
+    while (now := links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20, 0)"))).first()) != before:
         before = now
         links = settled(_small_star(_large_star(links)))
     nodes = links.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -7,17 +7,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HASHES = 4
-SHIFTS = 16
-LANES = 0x0001000100010001  # lowest bit of each of the four 16-bit counters in a long
+HASHES = 2
+SHIFTS = 32
+LANES = 0x0000000100000001  # lowest bit of both 32-bit counters in a long
 PASSAGE_END = r"(?<=[.\n])"
 
 
 def fingerprints(rows: DataFrame, by: list[str], text_col: str) -> DataFrame:
     """(`by`, fingerprint) where fingerprint sums wide vectors hashed from the text's passages.
 
-    A text is cut after each line break and full stop. Each passage hashes to 256 bits, and each bit has
-    a counter modulo 2**16, four to a long; the last element counts the passages. The sum does not
+    A text is cut after each line break and full stop. Each passage hashes to 128 bits, and each bit has
+    a counter modulo 2**32, two to a long; the last element counts the passages. The sum does not
     depend on their order, and it is a homomorphism: `combined` adds or takes away passages without the
     text. Equal texts have equal fingerprints; null is the empty text, one empty passage. `by` must name
     a text; rows with equal values are summed together.
@@ -39,11 +39,11 @@ def likeness(a: Column, b: Column) -> Column:
     """0 to 1: the estimated share of passages two fingerprints have in common, 1 if they are equal.
 
     A counter less half the passages is a random projection of the passage counts, so the products of two
-    fingerprints' counters estimate how many passages they share, within about 0.09.
+    fingerprints' counters estimate how many passages they share, within about 0.1.
     """
     def centred(v: Column) -> Column:
         lanes = F.flatten(F.transform(F.slice(v, 1, HASHES * SHIFTS), lambda x: F.array(
-            *(F.shiftrightunsigned(x, 16 * k).bitwiseAND(F.lit(0xFFFF)) for k in range(4)))))
+            x.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(x, 32))))
         n = F.element_at(v, -1)
         return F.transform(lanes, lambda x: (2 * x - n).cast("double"))
 

@@ -36,6 +36,13 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * common >= percent * (sizes[:, None] + sizes - common)
 
 
+def _fitting(sizes: np.ndarray, percent: int) -> list[np.ndarray]:
+    """Places of two or more sets with sizes close enough for a link, step by step."""
+    order = np.argsort(sizes, kind="stable")
+    cuts = np.flatnonzero(100 * sizes[order[:-1]] < percent * sizes[order[1:]]) + 1
+    return [part for part in np.split(order, cuts) if len(part) > 1]
+
+
 def links_in_groups(sets: DataFrame, group: str, links: Links, percent: int, block: int = 256) -> DataFrame:
     """(a, b) of linked ids for `sets` (id long, elements binary: distinct 64-bit values, and `group`).
 
@@ -57,7 +64,9 @@ def links_in_groups(sets: DataFrame, group: str, links: Links, percent: int, blo
             pairs = []
             for a, b in zip(cuts, cuts[1:]):
                 if b - a > 1:
-                    pairs.append(links(ids[a:b], similar([np.frombuffer(x.as_buffer(), np.uint64) for x in elements[a:b]], percent)))
+                    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in elements[a:b]]
+                    for part in _fitting(np.array([len(s) for s in sets]), percent):
+                        pairs.append(links(ids[a:b][part], similar([sets[i] for i in part], percent)))
             if pairs:
                 left, right = (np.concatenate(x) for x in zip(*pairs))
                 yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])

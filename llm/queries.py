@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from llm.fingerprints import fingerprints, likeness, printed
 from llm.language import fit_language_model, identify_languages
+from llm.lines import line_key, repeated_lines
 from llm.mixing import mix_to_targets, with_topics
 from llm.near_duplicates import near_duplicates
 from llm.neighbours import nearest
@@ -117,3 +118,11 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The sampling probability of every document, and whether it is drawn, for balanced sources, languages and topics."""
     docs = with_topics(table(spark, folder, "documents").select("doc_id", "source", "lang", "text")).drop("text")
     return mix_to_targets(docs, F.col("words"), ["source", "lang", "topic"])
+
+
+def lines_to_remove(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the numbers of the lines that match an earlier line, in it or in another."""
+    docs = table(spark, folder, "documents")
+    found = repeated_lines(docs)
+    return docs.select("doc_id", line_key("doc_id", "text").alias("key"), F.size(F.split("text", "\n")).alias("n_lines")).join(
+        found, "key", "left").select("doc_id", F.greatest("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("lines", F.array().cast("array<long>")).alias("removed"))

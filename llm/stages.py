@@ -1 +1,52 @@
-"""Steps of the corpus pipeline: each applies one operator's decisions to a table of documents."""
+"""Steps of the corpus pipeline: each applies one operator's decisions to a table of documents.
+
+All take (spark, docs, folder) and work on the whole of `docs`; `folder` holds the tables beside it.
+All but the last return the columns of `docs`.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from llm.lines import line_key, repeated_lines, without_lines
+from llm.mixing import mix_to_targets, with_topics
+from llm.near_duplicates import near_duplicates
+from llm.packing import pack_documents
+from llm.queries import TOKENIZER_FILE, TOXIC_FROM, table
+from llm.toxicity import build_toxicity_index, with_toxicity
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents whose toxicity, judged from all labelled documents, is under the limit."""
+    index = build_toxicity_index(docs, table(spark, folder, "labels"))
+    return with_toxicity(docs, index).where(F.col("score") < TOXIC_FROM).select(*docs.columns)
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without the lines that an earlier line matches; those with nothing left go."""
+    lines = repeated_lines(docs)
+    text = without_lines(F.col("text"), F.col("lines"))
+    cut = docs.withColumn("key", line_key("doc_id", "text")).join(lines, "key", "left").withColumn("text", text)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(F.col("lines").isNull(), F.col("n_chars")).otherwise(F.char_length("text")))
+    return cut.where(F.col("lines").isNull() | (F.trim("text") != "")).select(*docs.columns)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near copies: the one with the smallest id."""
+    found = near_duplicates(docs, percent=80).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents drawn so that sources, languages and topics meet their target shares of words."""
+    mixed = mix_to_targets(with_topics(docs), F.col("words"), ["source", "lang", "topic"])
+    return mixed.where("sampled").select(*docs.columns)
+
+
+def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Training sequences of the documents: which ids of which document lie where."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from llm.textarrays import ASCII_LOWER, prefix_hashes, range_hashes, text_blocks, word_spans
 from llm.textarrays import _BYTE as BYTE_VALUES
@@ -200,14 +201,22 @@ def nearest_examples(x: np.ndarray, index: ToxicityIndex, k: int) -> tuple[np.nd
 
 def score_toxicity(docs: DataFrame, index: ToxicityIndex, k: int = 8, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """(id, score, evidence) for every row: the chance of label 1, and the ids of the nearest examples.
+    """(id, score, evidence) for every row; see `with_toxicity`."""
+    return with_toxicity(docs.select(id_col, text_col), index, k, text_col).drop(text_col)
+
+
+def with_toxicity(docs: DataFrame, index: ToxicityIndex, k: int = 8, text_col: str = "text") -> DataFrame:
+    """`docs` with `score`, the chance of label 1, and `evidence`, the ids of the nearest examples.
 
     Each of the `k` nearest examples votes with a weight that falls with its cosine distance, over the
     share of its label that was drawn, so votes stand for all labelled rows. One weak vote of the overall
-    rate is added. A text without any
-    known term (also a null or empty one) gets the rate among examples without one.
+    rate is added. A text without any known term (also a null or empty one) gets the rate among examples
+    without one. Columns named like the two new ones are replaced.
     """
-    rows = docs.select(id_col, text_col)
+    docs = docs.drop("score", "evidence")
+    place = docs.columns.index(text_col)
+    schema = StructType([*docs.schema.fields, StructField("score", DoubleType()), StructField("evidence", ArrayType(LongType()))])
+    names = schema.names
     index_here = docs.sparkSession.sparkContext.broadcast(index)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,15 +224,15 @@ def score_toxicity(docs: DataFrame, index: ToxicityIndex, k: int = 8, id_col: st
         for batch in batches:
             score, evidence = np.full(batch.num_rows, m.blank), np.empty(batch.num_rows, dtype=object)
             evidence[:] = [[]] * batch.num_rows
-            for a, _, data, offsets in text_blocks(batch.column(1)) if m.blocks else ():
+            for a, _, data, offsets in text_blocks(batch.column(place)) if m.blocks else ():
                 counts = _counts(data, offsets, m.vocabulary)
                 some = np.flatnonzero(counts[:, :-1].any(axis=1))
-                place, cosine = nearest_examples(_vectors(counts[some], m.idf), m, k)
-                vote = np.where(place >= 0, NEAR / (NEAR + 1 - cosine) / m.shares[m.labels[place]], 0)
-                score[a + some] = ((vote * m.labels[place]).sum(axis=1) + PRIOR * m.prior) / (vote.sum(axis=1) + PRIOR)
-                for i, near in zip(a + some, place):
-                    evidence[i] = m.ids[near[near >= 0]]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score.clip(0, 1)), pa.array(list(evidence), pa.list_(pa.int64()))],
-                                             [id_col, "score", "evidence"])
-
-    return rows.mapInArrow(scored, f"`{id_col}` {rows.schema[id_col].dataType.simpleString()}, score double, evidence array<long>")
+                near, cosine = nearest_examples(_vectors(counts[some], m.idf), m, k)
+                vote = np.where(near >= 0, NEAR / (NEAR + 1 - cosine) / m.shares[m.labels[near]], 0)
+                score[a + some] = ((vote * m.labels[near]).sum(axis=1) + PRIOR * m.prior) / (vote.sum(axis=1) + PRIOR)
+                for i, own in zip(a + some, near):
+                    evidence[i] = m.ids[own[own >= 0]]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(score.clip(0, 1)), pa.array(list(evidence), pa.list_(pa.int64()))], names)
+
+    return docs.mapInArrow(scored, schema)
