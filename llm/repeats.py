@@ -35,7 +35,8 @@ def repeated_spans(docs: DataFrame, window: int = 400, id_col: str = "doc_id", t
     Windows (suffixes cut at their first `window` bytes) are ordered by digits. The first digit is the
     window's anchor, a string chosen by content, with the text around it: consecutive windows share an
     anchor, so one row stands for a run of them. Runs that are equal as a whole repeat; runs that only
-    share an anchor go to the next pass in pieces of 16 windows, then window by window. One run of each
+    share an anchor go to the next pass in pieces of 16 windows, then window by window; there only pieces
+    with an equal core, the bytes that all their windows hold, are compared. One run of each
     equal group goes along, for others to match a part of it. A string met once is never sorted further.
     """
     rows = docs.select(text_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
@@ -116,7 +117,9 @@ def _pieces(digit: int, window: int):
                 a = np.maximum(low[who], place[who] - (step + 1) * digit + 1)
                 b = np.minimum((low + wide)[who], place[who] - step * digit)
                 anchor = range_hashes(sums, place, place + GRAM)[who]
-                yield _rows(mix(anchor + step.astype(np.uint64)), sums, np.full(len(a), key), a, b, place[who],
+                # All windows of a piece hold its core; without an equal core no window of it repeats.
+                core = range_hashes(sums, place[who] - step * digit, place[who] - (step + 1) * digit + 1 + window)
+                yield _rows(mix(anchor ^ mix(core + step.astype(np.uint64))), sums, np.full(len(a), key), a, b, place[who],
                             np.zeros(len(a), np.int64), window)
     return made
 
