@@ -15,32 +15,43 @@ from llm.overlaps import links_in_groups, spanning_forest
 from llm.textarrays import ASCII_LOWER, mix, shingle_hashes, span_hashes, text_blocks, word_spans
 
 COUNTERS = 1 << 16
+TOKEN_BITS = 38
+RANK_BITS = 6
+LINES_AT_ONCE = 1 << (64 - TOKEN_BITS - RANK_BITS)
 NEWLINE = 10
 
 
-def _line_sets(data: np.ndarray, offsets: np.ndarray, width: int,
-               often: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct tokens of every line of `width` words or more, and the text and number of the line.
+def _line_tokens(data: np.ndarray, offsets: np.ndarray,
+                 width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(token, its line) of the lines of `width` words or more; the text and the number of each such line.
 
-    Returns (token, its line, place among the line's tokens, text of each line, number of each line).
-    Tokens are runs of `width` lower-cased words; with `often` the rarest of a line come first.
+    Tokens are 38-bit hashes of runs of `width` lower-cased words.
     """
-    breaks = np.flatnonzero(data == NEWLINE) + 1
-    cuts = np.union1d(offsets, breaks)
+    cuts = np.union1d(offsets, np.flatnonzero(data == NEWLINE) + 1)
     text = np.searchsorted(offsets, cuts[:-1], side="right") - 1
     number = np.arange(len(text)) - np.searchsorted(text, text)
     starts, ends = word_spans(data, cuts)
-    words = span_hashes(data, starts, ends, ASCII_LOWER)
     counts = np.diff(np.searchsorted(starts, cuts))
-    tokens, made = shingle_hashes(words, counts, width)
-    line = np.repeat(np.arange(len(text)), made)
-    long = counts[line] >= width
-    tokens, line = tokens[long], line[long]
-    order = np.lexsort((tokens, often[tokens >> np.uint64(48)], line) if often is not None else (tokens, line))
-    tokens, line = tokens[order], line[order]
-    fresh = np.concatenate(([True], (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1]))) if len(line) else np.zeros(0, bool)
-    tokens, line = tokens[fresh], line[fresh]
-    return tokens, line, np.arange(len(line)) - np.searchsorted(line, line), text, number
+    tokens, made = shingle_hashes(span_hashes(data, starts, ends, ASCII_LOWER), counts, width)
+    long = counts >= width
+    tokens = tokens[np.repeat(long, made)] >> np.uint64(64 - TOKEN_BITS)
+    return tokens, np.repeat(np.arange(long.sum()), made[long]), text[long], number[long]
+
+
+def _line_sets(tokens: np.ndarray, line: np.ndarray, rank: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's distinct tokens, ascending by `rank` and value, and the line of each."""
+    low, parts = np.uint64(TOKEN_BITS + RANK_BITS), []
+    if rank is not None:
+        tokens = tokens | rank[tokens >> np.uint64(TOKEN_BITS - 16)] << np.uint64(TOKEN_BITS)
+    for first in range(0, int(line[-1]) + 1 if len(line) else 0, LINES_AT_ONCE):
+        a, b = np.searchsorted(line, (first, first + LINES_AT_ONCE))
+        keys = tokens[a:b] | (line[a:b] - first).astype(np.uint64) << low
+        keys.sort()
+        keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
+        parts.append((keys & ((np.uint64(1) << low) - np.uint64(1)), (keys >> low).astype(np.int64) + first))
+    if not parts:
+        return tokens, line
+    return np.concatenate([x for x, _ in parts]), np.concatenate([x for _, x in parts])
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id",
@@ -63,38 +74,37 @@ def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
         total = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column(0)):
-                tokens = _line_sets(data, offsets, width)[0]
-                total += np.bincount((tokens >> np.uint64(48)).astype(np.int64), minlength=COUNTERS)
+                tokens = _line_tokens(data, offsets, width)[0]
+                total += np.bincount((tokens >> np.uint64(TOKEN_BITS - 16)).astype(np.int64), minlength=COUNTERS)
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["counter", "n"])
 
     counted = rows.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n")).toPandas().to_numpy()
     often = np.zeros(COUNTERS, dtype=np.int64)
     often[counted[:, 0]] = counted[:, 1]
+    rank = np.minimum(2 * np.log2(often + 1), (1 << RANK_BITS) - 1).astype(np.uint64)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, _, data, offsets in text_blocks(batch.column(2)):
-                tokens, line, place, text, number = _line_sets(data, offsets, width, often)
-                own, size = np.unique(line, return_counts=True)
-                if not len(own):
+                tokens, line, text, number = _line_tokens(data, offsets, width)
+                if not len(line):
                     continue
-                ends = np.cumsum(size)
-                name = mix(np.add.reduceat(mix(tokens), ends - size) + size.astype(np.uint64))
+                tokens, line = _line_sets(tokens, line, rank)
+                size = np.bincount(line)
+                first = np.cumsum(size) - size
+                name = mix(np.add.reduceat(mix(tokens), first) + size.astype(np.uint64))
                 posted = size - -(-size * percent // 100) + 1
-                prefix = tokens[place < np.repeat(posted, size)] >> np.uint64(16)
+                prefix = tokens[np.arange(len(line)) - first[line] < posted[line]]
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(posted))), pa.int32()), pa.array(prefix.view(np.int64)))
-                rows_of = pa.array(a + text[own])
+                rows_of = pa.array(a + text)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows_of), batch.column(1).take(rows_of), pa.array(number[own]), pa.array(name.view(np.int64)), lists],
+                    [batch.column(0).take(rows_of), batch.column(1).take(rows_of), pa.array(number), pa.array(name.view(np.int64)), lists],
                     ["id", "key", "line", "class", "prefix"])
 
     lines = settled(rows.mapInArrow(post, "id long, key long, line long, class long, prefix array<long>"))
     where = F.struct("id", "key", "line")
-    classes = lines.groupBy("class").agg(F.any_value("prefix").alias("prefix"))
-    posted = classes.select("class", F.explode("prefix").alias("token"))
-    centres = posted.groupBy("token").agg(F.min("class").alias("centre"), F.max("class").alias("last")).where("centre <> last")
-    ties = posted.join(centres, "token").where("class <> centre").select("class", "centre")
+    ties = _shared(lines.select("class", F.explode("prefix").alias("token")))
     tied = settled(connected_components(ties, "class", "centre"))
     # Each tied class is read again from the text of its first line.
     first = lines.join(tied, F.col("class") == F.col("node")).groupBy("class", "component").agg(F.min(where).alias("at"))
@@ -103,19 +113,20 @@ def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, data, offsets in text_blocks(batch.column(0)):
-                tokens, line, _, text, number = _line_sets(data, offsets, width)
-                start = np.searchsorted(text, np.arange(b - a))
+                tokens, line, text, number = _line_tokens(data, offsets, width)
+                tokens, line = _line_sets(tokens, line)
+                place = {at: i for i, at in enumerate(zip(text.tolist(), number.tolist()))}
                 out: tuple[list, list, list] = ([], [], [])
                 for i, want in enumerate(batch.column(1).slice(a, b - a)):
                     fields = want.values.flatten()
                     for number_, name, tie in zip(*(x.to_numpy() for x in fields)):
-                        lo, hi = np.searchsorted(line, (start[i] + number_, start[i] + number_ + 1))
+                        lo, hi = np.searchsorted(line, (place[i, number_], place[i, number_] + 1))
                         for values, x in zip(out, (name, tie, tokens[lo:hi].tobytes())):
                             values.append(x)
                 yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.binary())],
                                                  ["id", "tied", "elements"])
 
-    texts = rows.join(wanted, "key").select("text", "wanted").mapInArrow(elements, "id long, tied long, elements binary")
+    texts = rows.where("text is not null").join(wanted, "key").select("text", "wanted").mapInArrow(elements, "id long, tied long, elements binary")
     sets = settled(texts.dropDuplicates(["id"]))
     alike = connected_components(links_in_groups(sets, "tied", spanning_forest, percent), "a", "b")
     group = F.coalesce("component", "class").alias("group")
@@ -124,6 +135,45 @@ def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
     return places.join(kept, "group").where(where != F.col("first")).groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
+def _shared(posted: DataFrame) -> DataFrame:
+    """(class, centre): every class that shares a token with others, tied to the smallest of them.
+
+    Rows are sorted by token and class over all tasks, so a token that very many lines hold is spread over
+    tasks too. Each task ties the classes of a token to the first it sees; its first and last token may go
+    on in other tasks, and their first classes are tied in a second, small step.
+    """
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token = centre = None
+        ends: tuple[list, list] = ([], [])
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            names, tokens = (batch.column(i).to_numpy() for i in range(2))
+            starts = np.flatnonzero(np.concatenate(([True], tokens[1:] != tokens[:-1])))
+            centres = names[starts].copy()
+            if tokens[0] == token:
+                centres[0] = centre
+            elif token is None:
+                ends[0].append(centres[0])
+                ends[1].append(tokens[0])
+            token, centre = tokens[-1], centres[-1]
+            centres = np.repeat(centres, np.diff(np.append(starts, len(tokens))))
+            some = names != centres
+            pairs = np.unique(np.stack([names[some], centres[some]]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1]), pa.nulls(pairs.shape[1], pa.int64())],
+                                             ["class", "centre", "token"])
+        if token is not None:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([*ends[0], centre], pa.int64()), pa.nulls(len(ends[0]) + 1, pa.int64()), pa.array([*ends[1], token], pa.int64())],
+                ["class", "centre", "token"])
+
+    tied = settled(posted.repartitionByRange("token", "class").sortWithinPartitions("token", "class").mapInArrow(
+        tie, "class long, centre long, token long"))
+    across = tied.where("token is not null").select("class", "token")
+    first = across.groupBy("token").agg(F.min("class").alias("centre"))
+    return tied.where("token is null").select("class", "centre").unionByName(across.join(first, "token").select("class", "centre"))
+
+
 def line_key(id_col: str, text_col: str) -> Column:
     """Names a row by its id and text, whichever way the table is read."""
     return F.xxhash64(F.col(id_col), F.col(text_col))
