@@ -7,7 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
+from llm.textarrays import squeezed
 from reachlens.session import state_root
 
 
@@ -20,6 +22,21 @@ def settled(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def with_squeezed_text(rows: DataFrame, text_col: str) -> DataFrame:
+    """The rows with their texts compressed, so that a join moves fewer bytes."""
+    place = rows.columns.index(text_col)
+    schema = StructType([StructField(f.name, BinaryType()) if f.name == text_col else f for f in rows.schema.fields])
+    names = schema.names
+
+    def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = batch.columns
+            columns[place] = squeezed(columns[place])
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return rows.mapInArrow(squeeze, schema)
+
+
 def key_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables of whole groups from batches sorted by `key`; only the open last group is held back."""
     held: list[pa.RecordBatch] = []

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from llm.components import connected_components
-from llm.frames import settled
+from llm.frames import settled, with_squeezed_text
 from llm.overlaps import links_in_groups, spanning_forest
-from llm.textarrays import ASCII_LOWER, mix, shingle_hashes, span_hashes, text_blocks, word_spans
+from llm.textarrays import ASCII_LOWER, expanded, mix, shingle_hashes, span_hashes, text_blocks, word_spans
 
 COUNTERS = 1 << 16
 TOKEN_BITS = 38
@@ -112,7 +112,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, data, offsets in text_blocks(batch.column(0)):
+            for a, b, data, offsets in _expanded_blocks(batch.column(0)):
                 tokens, line, text, number = _line_tokens(data, offsets, width)
                 tokens, line = _line_sets(tokens, line)
                 place = {at: i for i, at in enumerate(zip(text.tolist(), number.tolist()))}
@@ -126,13 +126,28 @@ def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
                 yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.binary())],
                                                  ["id", "tied", "elements"])
 
-    texts = rows.where("text is not null").join(wanted, "key").select("text", "wanted").mapInArrow(elements, "id long, tied long, elements binary")
+    packed = with_squeezed_text(rows.where("text is not null").select("key", "text"), "text")
+    texts = packed.join(wanted, "key").select("text", "wanted").mapInArrow(elements, "id long, tied long, elements binary")
     sets = settled(texts.dropDuplicates(["id"]))
     alike = connected_components(links_in_groups(sets, "tied", spanning_forest, percent), "a", "b")
-    group = F.coalesce("component", "class").alias("group")
-    places = lines.select("id", "key", "line", "class").join(alike, F.col("class") == F.col("node"), "left").select("id", "key", "line", group)
-    kept = places.groupBy("group").agg(F.min(where).alias("first"), F.count("*").alias("n")).where("n > 1").select("group", "first")
-    return places.join(kept, "group").where(where != F.col("first")).groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    # Most lines occur once and match nothing; they leave here.
+    several = lines.groupBy("class").agg(F.min(where).alias("at"), F.count("*").alias("n")).join(
+        alike, F.col("class") == F.col("node"), "left").where("n > 1 or component is not null")
+    several = settled(several.select("class", "at", F.coalesce("component", "class").alias("group")))
+    first = several.groupBy("group").agg(F.min("at").alias("first"))
+    late = lines.select("id", "key", "line", "class").join(several.join(first, "group").select("class", "first"), "class")
+    return late.where(where != F.col("first")).groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+
+
+def _expanded_blocks(column: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Like `text_blocks`, from compressed texts."""
+    held, size, first = [], 0, 0
+    for i, value in enumerate(column):
+        held.append(expanded(value))
+        size += len(held[-1])
+        if size > most or i == len(column) - 1:
+            yield first, i + 1, np.frombuffer(b"".join(held), np.uint8), np.cumsum([0, *map(len, held)])
+            held, size, first = [], 0, i + 1
 
 
 def _shared(posted: DataFrame) -> DataFrame:
@@ -179,7 +194,29 @@ def line_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col), F.col(text_col))
 
 
-def without_lines(text: Column, lines: Column) -> Column:
-    """The text without the lines of these numbers."""
-    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(lines, i.cast("long")))
-    return F.when(lines.isNull(), text).otherwise(F.array_join(kept, "\n"))
+def without_lines(docs: DataFrame, lines: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`docs` without the lines that `repeated_lines` lists; a text that has only white space left goes.
+
+    Texts that keep all their lines, null ones included, stay as they are.
+    """
+    schema, names, place = docs.schema, docs.columns, docs.columns.index(text_col)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, kept = [], []
+            for i, (text, gone) in enumerate(zip(batch.column(place), batch.column(len(names)))):
+                left = expanded(text) if text.is_valid else None
+                if gone.is_valid:
+                    numbers = set(gone.as_py())
+                    left = b"\n".join(x for k, x in enumerate(left.split(b"\n")) if k not in numbers)
+                    if not left.strip():
+                        continue
+                kept.append(i)
+                texts.append(left)
+            columns = batch.take(pa.array(kept, pa.int64())).columns[:len(names)]
+            columns[place] = pa.array(texts, pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    packed = with_squeezed_text(docs.withColumn("_key", line_key(id_col, text_col)), text_col)
+    found = lines.select(F.col("key").alias("_key"), F.col("lines").alias("_lines"))
+    return packed.join(found, "_key", "left").select(*names, "_lines").mapInArrow(cut, schema)

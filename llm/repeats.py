@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from llm.anchors import text_sums, window_anchors
-from llm.frames import settled
-from llm.textarrays import mix, range_hashes, text_blocks
+from llm.frames import settled, with_squeezed_text
+from llm.textarrays import expanded, mix, range_hashes, text_blocks
 
 GRAM = 64
 DIGITS = (16, 1)
@@ -53,26 +53,19 @@ def repeated_spans(docs: DataFrame, window: int = 400, id_col: str = "doc_id", t
     marks, left = _divide(rows.mapInArrow(runs, ROW))
     touched = marks.select("key").unionByName(left.select("key")).distinct()
 
-    def squeezed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            raw = [x.as_buffer() for x in batch.column(1).cast(pa.binary())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([x.size for x in raw], pa.int64()),
-                 pa.array([pa.compress(x, "zstd", asbytes=True) for x in raw], pa.binary())], ["key", "size", "packed"])
-
-    packed = rows.where(F.octet_length("text") >= window).mapInArrow(squeezed, "key long, size long, packed binary")
+    packed = with_squeezed_text(rows.where(F.octet_length("text") >= window), "text")
     # Rows equal in id and text have one key; one copy of their text is enough.
     texts = settled(packed.join(touched, "key").dropDuplicates(["key"]))
     found = [marks]
     for digit in DIGITS:
         pieces = texts.join(left.groupBy("key").agg(F.collect_list("span").alias("runs")), "key").select(
-            "key", "size", "packed", "runs").mapInArrow(_pieces(digit, window), ROW)
+            "key", "text", "runs").mapInArrow(_pieces(digit, window), ROW)
         marks, left = _divide(pieces)
         found.append(marks)
     for more in found[1:]:
         found[0] = found[0].unionByName(more)
     covered = found[0].groupBy("key").agg(F.collect_set("span").alias("runs"))
-    return texts.join(covered, "key").select("key", "size", "packed", "runs").mapInArrow(
+    return texts.join(covered, "key").select("key", "text", "runs").mapInArrow(
         _cut(window), "text_key long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 
@@ -97,9 +90,8 @@ def _divide(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for key, size, packed, runs in zip(*(batch.column(i) for i in range(4))):
-        yield (key.as_py(), np.frombuffer(pa.decompress(packed.as_buffer(), size.as_py(), "zstd"), np.uint8),
-               np.unique(runs.values.to_numpy()))
+    for key, text, runs in zip(*(batch.column(i) for i in range(3))):
+        yield key.as_py(), np.frombuffer(expanded(text), np.uint8), np.unique(runs.values.to_numpy())
 
 
 def _pieces(digit: int, window: int):
@@ -127,7 +119,7 @@ def _pieces(digit: int, window: int):
 def _cut(window: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, kept = [], []
+            sizes, spans, kept = [], [], []
             for _, data, runs in _texts(batch):
                 low = runs >> 32
                 depth = np.zeros(len(data) + 1, dtype=np.int64)
@@ -137,7 +129,8 @@ def _cut(window: int):
                 edge = np.flatnonzero(np.diff(np.concatenate(([False], gone, [False])).astype(np.int8)))
                 spans.append([{"start": int(a), "end": int(b)} for a, b in edge.reshape(-1, 2)])
                 kept.append(data[~gone].tobytes())
+                sizes.append(len(data))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                  pa.array(kept, pa.binary())], ["text_key", "n_bytes", "spans", "kept"])
     return cut

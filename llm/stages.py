@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.lines import line_key, repeated_lines, without_lines
+from llm.lines import repeated_lines, without_lines
 from llm.mixing import mix_to_targets, with_topics
 from llm.near_duplicates import near_duplicates
 from llm.packing import pack_documents
@@ -27,12 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that an earlier line matches; those with nothing left go."""
-    lines = repeated_lines(docs)
-    text = without_lines(F.col("text"), F.col("lines"))
-    cut = docs.withColumn("key", line_key("doc_id", "text")).join(lines, "key", "left").withColumn("text", text)
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("lines").isNull(), F.col("n_chars")).otherwise(F.char_length("text")))
-    return cut.where(F.col("lines").isNull() | (F.trim("text") != "")).select(*docs.columns)
+    cut = without_lines(docs, repeated_lines(docs))
+    return cut.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -68,6 +68,18 @@ def text_blocks(column: pa.Array,
         yield a, b, data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
 
 
+def squeezed(column: pa.Array) -> pa.Array:
+    """Each text as its size and its compressed bytes, for a shuffle; null stays null."""
+    return pa.array([None if not x.is_valid else len(b := x.as_buffer()).to_bytes(8, "little") + pa.compress(b, "zstd", asbytes=True)
+                     for x in column.cast(pa.large_binary())], pa.binary())
+
+
+def expanded(value: pa.BinaryScalar) -> bytes:
+    """The UTF-8 bytes that `squeezed` packed."""
+    raw = value.as_buffer()
+    return pa.decompress(raw.slice(8), int.from_bytes(raw.slice(0, 8), "little"), "zstd", asbytes=True)
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray,
                space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every maximal run of non-space bytes; a run ends where its text ends."""
@@ -125,18 +137,11 @@ def shingle_hashes(words: np.ndarray, counts: np.ndarray,
     `words` holds the texts' word hashes one text after the other, `counts` their numbers of
     words. A text of fewer words than `width` is one shingle; a text without words has none.
     """
-    n = len(words)
     made = np.where(counts >= width, counts - width + 1, (counts > 0).astype(counts.dtype))
-    if not n:
-        return np.zeros(0, dtype=np.uint64), made
-    total = np.zeros(n, dtype=np.uint64)
-    left = np.repeat(np.cumsum(counts), counts) - np.arange(n)
-    for k in range(width):
-        part = mix(words[k:] + _PLACE[k]) if k < n else words[:0]
-        part = np.where(left[:len(part)] > k, part, _U(0))
-        total[:len(part)] += part
-    place = np.arange(n) - np.repeat(np.cumsum(counts) - counts, counts)
-    return mix(total[place < np.repeat(made, counts)]), made
+    ends = np.cumsum(counts)
+    first = np.arange(int(made.sum())) + np.repeat(ends - counts - (np.cumsum(made) - made), made)
+    last = np.minimum(first + width, np.repeat(ends, made))
+    return range_hashes(prefix_hashes(words), first, last), made
 
 
 def text_shingles(data: np.ndarray, offsets: np.ndarray,
