@@ -127,9 +127,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
                                                  ["id", "tied", "elements"])
 
     packed = with_squeezed_text(rows.where("text is not null").select("key", "text"), "text")
-    texts = packed.join(wanted, "key").select("text", "wanted").mapInArrow(elements, "id long, tied long, elements binary")
-    sets = settled(texts.dropDuplicates(["id"]))
-    alike = connected_components(links_in_groups(sets, "tied", spanning_forest, percent), "a", "b")
+    sets = packed.join(wanted, "key").select("text", "wanted").mapInArrow(elements, "id long, tied long, elements binary")
+    links = links_in_groups(sets, tied.select(F.col("component").alias("tied")), "tied", spanning_forest, percent)
+    alike = settled(connected_components(links, "a", "b"))
     # Most lines occur once and match nothing; they leave here.
     several = lines.groupBy("class").agg(F.min(where).alias("at"), F.count("*").alias("n")).join(
         alike, F.col("class") == F.col("node"), "left").where("n > 1 or component is not null")

@@ -77,8 +77,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, bins: in
                      pa.array([s.tobytes() for s in _sets(data, offsets, width)], pa.binary())], ["id", "tied", "elements"])
 
     members = rows.join(tied.select(F.col("node").alias("id"), F.col("component").alias("tied")), "id")
-    sets = settled(members.select("id", "tied", "text").mapInArrow(elements, "id long, tied long, elements binary"))
-    links = links_in_groups(sets, "tied", spanning_forest, percent)
+    sets = members.select("id", "tied", "text").mapInArrow(elements, "id long, tied long, elements binary")
+    links = links_in_groups(sets, tied.select(F.col("component").alias("tied")), "tied", spanning_forest, percent)
     found = connected_components(links, "a", "b").withColumnRenamed("node", "class")
     named = classes.select("n", "k1", "k2", "class").join(found, "class", "left").select(
         "n", "k1", "k2", F.coalesce("component", "class").alias("component_id"))

@@ -43,14 +43,15 @@ def _fitting(sizes: np.ndarray, percent: int) -> list[np.ndarray]:
     return [part for part in np.split(order, cuts) if len(part) > 1]
 
 
-def links_in_groups(sets: DataFrame, group: str, links: Links, percent: int, block: int = 256) -> DataFrame:
+def links_in_groups(sets: DataFrame, members: DataFrame, group: str, links: Links, percent: int, block: int = 256) -> DataFrame:
     """(a, b) of linked ids for `sets` (id long, elements binary: distinct 64-bit values, and `group`).
 
+    `members` has a row with `group` for each set, so that groups can be sized without reading the sets.
     Groups larger than `block` are dealt into blocks, and each pair of blocks is a tile of its own, so no
     task holds more than two blocks at once. `links(ids, matrix)` picks what to return for a tile; with a
     spanning forest or one link per id, the result grows with the sets and not with their pairs.
     """
-    sizes = sets.groupBy(group).agg(F.ceil(F.count("*") / block).alias("blocks"))
+    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / block).alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     tiles = (sets.join(sizes.where("blocks > 0"), group)
              .select("id", "elements", group, own.alias("own"), F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
