@@ -84,7 +84,7 @@ def metric_cell(cell: Column) -> tuple[Column, Column]:
     """
     t = strip(cell)
     missing = t.isNull() | (t == F.lit("")) | t.isin(MISSING_TOKENS)
-    number = t.try_cast("decimal(38,6)").try_cast("bigint")
+    number = t.try_cast("decimal(38,18)").try_cast("bigint")
     value = F.when(missing, F.lit(0).cast("bigint")).otherwise(number)
     bad = (~missing) & number.isNull()
     return value, bad

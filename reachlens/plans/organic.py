@@ -51,7 +51,7 @@ def classify_exports(files: DataFrame, required=POST_REQUIRED_HEADERS) -> DataFr
     suffix = F.when(F.instr(name, ".") > 0, F.lower(F.substring_index(name, ".", -1))).otherwise(F.lit(""))
     req = F.array(*[F.lit(c) for c in required])
     readable = F.col("header").isNotNull() & suffix.isin(READABLE_SUFFIXES)
-    missing = F.when(readable, F.filter(req, lambda c: ~F.array_contains(F.col("header"), c))).otherwise(req)
+    missing = F.when(readable, F.filter(req, lambda c: ~F.coalesce(F.array_contains(F.col("header"), c), F.lit(False)))).otherwise(req)
     out = files.where(_top_level(F.col("path"))).select(
         "path", "modified", suffix.alias("suffix"), readable.alias("readable"), missing.alias("missing"))
     return out.select("path", "modified", "suffix", "readable",
@@ -69,7 +69,7 @@ def latest_export(files: DataFrame, required=POST_REQUIRED_HEADERS) -> DataFrame
     column; ties go to .csv, then .xlsx, then .xls, then path. Zero or one row."""
     has_all = F.lit(True)
     for c in required:
-        has_all = has_all & F.array_contains(F.col("header"), F.lit(c))
+        has_all = has_all & F.coalesce(F.array_contains(F.col("header"), F.lit(c)), F.lit(False))
     candidates = files.where(_top_level(F.col("path")) & suffix_rank(F.col("path")).isNotNull()
                              & F.col("header").isNotNull() & has_all)
     return (candidates.orderBy(F.col("modified").desc(), suffix_rank(F.col("path")), F.col("path"))

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from reachlens.plans.organic import _facts
 from reachlens.sources.tables import Tables
 
-# Hashed token buckets. Naive Bayes sums one dense vector of this width per tag and task,
-# and the model keeps tags x width weights, so the width is sized for short captions.
-NUM_FEATURES = 1 << 16
+# Hashed token buckets; wide enough that unrelated words rarely share a weight.
+NUM_FEATURES = 1 << 18
 
 
 def post_tokens(description, creator, content_type):

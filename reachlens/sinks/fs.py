@@ -6,6 +6,7 @@ disk, HDFS and object stores configured for the session.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,14 +55,22 @@ def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
 
 
 def replace(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename ``src`` over ``dst`` (a file this library wrote)."""
+    """Rename ``src`` over ``dst`` in one step, so that ``dst`` never goes missing."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
-    if fs.exists(d):
-        # Hadoop's rename does not overwrite; the target is our own output file.
-        fs.delete(d, False)
-    if not fs.rename(s, d):
-        raise OSError(f"could not rename {src} to {dst}")
+    if fs.getUri().getScheme() == "file":
+        source, target = s.toUri().getPath(), d.toUri().getPath()
+        for path in (target, source):  # checksums of the old content would not fit the new
+            checksum = os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc")
+            if os.path.exists(checksum):
+                os.remove(checksum)
+        os.replace(source, target)
+        return
+    jvm = spark.sparkContext._jvm
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(s), fs.makeQualified(d), options)
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
