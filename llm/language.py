@@ -78,7 +78,8 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
 
     sizes = rows.groupBy("lang").count()
     chance = F.least(F.lit(1.0), F.lit(float(most_rows)) / F.col("count"))
-    drawn = rows.join(sizes, "lang").where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < chance * (1 << 20))
+    # One row per language, as in the model itself. So the draw comes before texts are shuffled.
+    drawn = rows.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < chance * (1 << 20))
 
     def cluster(group: pa.Table) -> pa.Table:
         group = group.sort_by([("id", "ascending"), ("text", "ascending")])
