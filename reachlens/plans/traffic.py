@@ -19,6 +19,8 @@ from reachlens.sources.events import read_web_events
 
 INFLUENCER = "influencer"
 LOOKBACK_DAYS = 180
+# As a report date with a lookback of 0 days, it keeps every shard.
+ALL_SHARDS = dt.date(1970, 1, 1)
 # Parameters that must occur at most once in an event the report reads.
 REPORT_PARAMS = ("source", "medium", "campaign", "value")
 

@@ -52,10 +52,11 @@ def state_root(spark: SparkSession) -> str:
 
 # Layout version of the state folders; a new layout gets new folders, so a
 # job never reads state written in an older layout.
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
 
 
 def state_dir(spark: SparkSession, job: str, source: str) -> str:
     """State folder of ``job`` for input ``source``, stable across runs."""
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
+    place = source if "://" in source else os.path.abspath(source)
+    digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:16]
     return os.path.join(state_root(spark), "reachlens", STATE_VERSION, job, digest)

@@ -9,6 +9,7 @@ from reachlens.sources.events import read_web_events
 from reachlens.sources.tables import Tables
 from reachlens.streaming import posts as posts_stream
 from reachlens.streaming.traffic import start_traffic_stream, update_traffic_report
+from reachlens.streaming.traffic_state import TrafficState
 from tests.conftest import data_dir
 from tests.helpers import events_df, rows, tagged
 
@@ -39,6 +40,30 @@ def test_intraday_shard_replaced_by_daily_shard(spark, scratch):
     assert [(r.sessions, r.transactions, r.revenue) for r in out.collect()] == [(1, 1, 10.0)]
 
 
+def test_moved_window_reads_only_new_shards(spark, scratch, monkeypatch):
+    events = read_web_events(spark, data_dir("sf0.001"))
+    state, taken = os.path.join(scratch, "state"), []
+    commit = TrafficState.commit
+    monkeypatch.setattr(TrafficState, "commit", lambda self, parts, units: taken.append(len(units)) or commit(self, parts, units))
+    # (newest shard, report date, shards to process); the last report looks back from an earlier day.
+    for newest, day, new in [("20260620", "2026-06-20", None), ("20260621", "2026-06-21", 1),
+                             ("20260622", "2026-06-22", 1), ("20260622", "2026-06-10", None)]:
+        known = events.where(F.col("shard") <= newest)
+        taken.clear()
+        out = update_traffic_report(spark, known, state, day, days=60)
+        assert rows(out) == rows(traffic.traffic_report(known, day, 60))
+        assert new is None or taken == [new]
+
+
+def test_log_is_summed_up(spark, scratch, monkeypatch):
+    monkeypatch.setattr("reachlens.streaming.traffic_state.ENTRIES_BEFORE_SUMMARY", 3)
+    state = TrafficState(spark, scratch)
+    for i in range(9):
+        state._append({"runs": {f"unit{i}": "r"}, "since": str(i)})
+    assert len(state.log()["runs"]) == 9 and state.log()["since"] == "8"
+    assert any(n.endswith("-all.json") for n in os.listdir(scratch + "/log"))
+
+
 def test_late_rows_count_toward_their_day(spark, scratch):
     first = [tagged("20240120", "session_start", user="a", date="20240120")]
     late = [tagged("20240123", "session_start", user="b", date="20240120"),
