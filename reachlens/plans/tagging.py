@@ -1,27 +1,27 @@
 """Suggest product tags for untagged creator posts.
 
-Hand-entered tags of the previous snapshot are the labels. Each post becomes
-a bag of tokens (caption words and hashtags, plus its creator and content
-type) hashed into a sparse vector, and a multinomial Naive Bayes model from
-Spark ML is trained on the labelled posts and applied to the untagged ones.
-Training is a distributed aggregation of token counts per tag; scoring is a
-map over the posts.
+Hand-entered tags of the previous snapshot are the labels. A post is a bag of
+tokens: caption words and hashtags, its creator and its content type. A
+multinomial Naive Bayes model is kept as exact (tag, token) counts in a
+DataFrame, so neither the vocabulary nor the number of tags has a limit, and
+both learning and scoring are joins and aggregations.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.plans.organic import _facts
 from reachlens.sources.tables import Tables
 
-# Hashed token buckets; wide enough that unrelated words rarely share a weight.
-NUM_FEATURES = 1 << 18
+
+@dataclass
+class TagModel:
+    words: DataFrame  # product, token, n: how often the tag's posts hold the token
+    tags: DataFrame   # product, posts, total: posts of the tag and tokens in them
 
 
 def post_tokens(description, creator, content_type):
@@ -49,32 +49,47 @@ def untagged_posts(facts: DataFrame) -> DataFrame:
                                                F.col("id")).alias("r")).select("permalink", "r.*")
 
 
-def _with_tokens(df: DataFrame) -> DataFrame:
-    return df.withColumn("tokens", post_tokens(F.col("description"), F.col("creator"), F.col("content_type")))
-
-
-def fit_tagger(labels: DataFrame, smoothing: float = 1.0):
-    """Fitted pipeline: tag indexer, token hashing, Naive Bayes."""
-    indexer = StringIndexer(inputCol="product", outputCol="label", stringOrderType="frequencyDesc")
-    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES)
-    nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial")
-    return Pipeline(stages=[indexer, tf, nb]).fit(_with_tokens(labels))
-
-
-def apply_tagger(model, posts: DataFrame) -> DataFrame:
-    labels = model.stages[0].labels
-    scored = model.transform(_with_tokens(posts))
-    to_tag = IndexToString(inputCol="prediction", outputCol="suggested", labels=labels)
-    out = to_tag.transform(scored)
-    return out.select("permalink", F.col("suggested").alias("product"),
-                      F.array_max(vector_to_array(F.col("probability"))).alias("score"))
+def _token_rows(posts: DataFrame, *columns: str) -> DataFrame:
+    tokens = post_tokens(F.col("description"), F.col("creator"), F.col("content_type"))
+    return posts.select(*columns, F.explode(tokens).alias("token"))
+
+
+def fit_tagger(labels: DataFrame) -> TagModel:
+    """Token counts per tag, and each tag's posts and tokens."""
+    words = _token_rows(labels, "product").groupBy("product", "token").agg(F.count(F.lit(1)).alias("n"))
+    totals = words.groupBy("product").agg(F.sum("n").alias("total"))
+    return TagModel(words, labels.groupBy("product").agg(F.count(F.lit(1)).alias("posts")).join(totals, "product"))
+
+
+def apply_tagger(model: TagModel, posts: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """Likeliest tag of each post and its probability among the post's candidates.
+
+    Candidates are the tags with a token of the post; tokens that no tagged post
+    holds say nothing. A post without candidates gets the most frequent tag, with
+    its share of the tagged posts. Ties go to the more frequent tag.
+    """
+    vocabulary = model.words.select(F.count_distinct("token")).scalar()
+    known = model.words.select("token").distinct()
+    held = _token_rows(posts, "permalink").groupBy("permalink", "token").agg(F.count(F.lit(1)).alias("k")).join(known, "token")
+    sizes = held.groupBy("permalink").agg(F.sum("k").alias("size"))
+    matched = held.join(model.words, "token").groupBy("permalink", "product").agg(
+        F.sum(F.col("k") * F.log((F.col("n") + smoothing) / smoothing)).alias("_gain"))
+    scored = matched.join(sizes, "permalink").join(model.tags, "product").withColumn(
+        "_s", F.log("posts") + F.col("_gain")
+        - F.col("size") * F.log((F.col("total") + smoothing * vocabulary) / smoothing))
+    best = scored.groupBy("permalink").agg(
+        F.max(F.struct("_s", "posts", "product")).alias("_best"), F.collect_list("_s").alias("_all"))
+    weight = F.aggregate("_all", F.lit(0.0), lambda total, s: total + F.exp(s - F.col("_best._s")))
+    found = best.select("permalink", F.col("_best.product").alias("product"), (1 / weight).alias("score"))
+    common = model.tags.select(F.max(F.struct("posts", "product"))).scalar()
+    labelled = model.tags.select(F.sum("posts")).scalar()
+    return posts.select("permalink").join(found, "permalink", "left").select(
+        "permalink", F.coalesce("product", common["product"]).alias("product"),
+        F.coalesce("score", common["posts"] / labelled).alias("score")).where(F.col("product").isNotNull())
 
 
 def suggest_tags(labels: DataFrame, targets: DataFrame) -> DataFrame:
-    """Suggested tag and confidence in [0, 1] for each target post."""
-    if labels.isEmpty():
-        return targets.select("permalink", F.lit(None).cast("string").alias("product"),
-                              F.lit(None).cast("double").alias("score")).limit(0)
+    """Suggested tag and confidence in [0, 1] for each target post; no rows without labels."""
     return apply_tagger(fit_tagger(labels), targets)
 
 
@@ -82,10 +97,8 @@ def holdout_accuracy(labels: DataFrame, seed: int = 7, folds: int = 5) -> tuple[
     """Top-1 accuracy on a held-out fold of labelled permalinks (chosen by a hash of
     the permalink and ``seed``) against always predicting the most frequent tag."""
     fold = F.pmod(F.xxhash64(F.col("permalink"), F.lit(seed)), F.lit(folds))
-    train = labels.where(fold != 0)
-    test = labels.where(fold == 0)
-    model = fit_tagger(train)
-    pred = apply_tagger(model, test.drop("product").withColumnRenamed("permalink", "permalink"))
+    train, test = labels.where(fold != 0), labels.where(fold == 0)
+    pred = apply_tagger(fit_tagger(train), test.drop("product"))
     joined = pred.join(test.select("permalink", F.col("product").alias("truth")), "permalink")
     majority = train.groupBy("product").count().orderBy(F.desc("count"), "product").first()["product"]
     row = joined.agg(F.avg((F.col("product") == F.col("truth")).cast("double")).alias("acc"),
