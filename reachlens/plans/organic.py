@@ -123,8 +123,9 @@ def post_facts(lines: DataFrame, owned: DataFrame, directory: DataFrame, roster:
     posts = lookup_join(posts, roster_marks, F.col("_u"), "username").drop("username")
     names = unique_lookup(directory, "username", "creator").withColumnRenamed("creator", "_dir_creator")
     posts = lookup_join(posts, names, F.col("_u"), "username").drop("username")
-    posts = posts.join(tags.withColumnRenamed("permalink", "_tag_permalink"),
-                       F.col("permalink") == F.col("_tag_permalink"), "left")
+    # Stories have no permalink; a key of their own spreads them over the join's tasks.
+    link = F.when(F.col("permalink") != "", F.col("permalink")).otherwise(F.concat(F.lit("\n"), F.col("row_pos")))
+    posts = posts.join(tags.withColumnRenamed("permalink", "_tag_permalink"), link == F.col("_tag_permalink"), "left")
     paid = F.coalesce(F.col("_paid"), F.lit(False))
     metrics = {k: strict_metric(F.col(v), v) for k, v in SNAPSHOT_METRICS.items()}
     enriched = posts.select(

@@ -17,8 +17,9 @@ from reachlens.functions.formatting import kpi_line, safe_ratio
 from reachlens.functions.text import clean_ad_name
 from reachlens.operators.latest import latest_per_key
 from reachlens.operators.lookups import lookup_join, unique_lookup
+from reachlens.session import state_dir
 from reachlens.sinks.versioned import VersionedTable
-from reachlens.sources.tables import Tables
+from reachlens.sources.tables import Tables, read_table
 
 # Ad-report columns the facts are built from.
 REQUIRED_AD_COLUMNS = ["day", "campaign_name", "ad_name", "reach", "clicks_all", "purchases",
@@ -232,9 +233,13 @@ def newest_workbook_lines(ads: DataFrame) -> DataFrame:
 
 # Jobs over a data folder -------------------------------------------------
 
+def _ads(t: Tables) -> DataFrame:
+    return read_table(t.spark, t.root, "ad_report", REQUIRED_AD_COLUMNS)
+
+
 def paid_ad_facts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return paid_facts(t.ad_report, t.ad_aliases)
+    return paid_facts(_ads(t), t.ad_aliases)
 
 
 def paid_totals_roas(spark: SparkSession, root: str) -> DataFrame:
@@ -247,7 +252,7 @@ def format_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def paid_ad_latest(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return latest_facts(ad_lines(t.ad_report, t.ad_aliases)).select(*LATEST_COLUMNS)
+    return latest_facts(ad_lines(_ads(t), t.ad_aliases)).select(*LATEST_COLUMNS)
 
 
 def creator_paid_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -272,8 +277,8 @@ def ad_metric_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_report_validation(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
-    """Workbook validation summary; bad-day lines go to ``quarantine_path`` when given."""
+    """Workbook validation summary; lines with a bad day become the next version of the
+    table at ``quarantine_path`` (default: in the job's state folder)."""
     ads = Tables(spark, root).ad_report
-    if quarantine_path:
-        bad_day_lines(ads).write.mode("overwrite").parquet(quarantine_path)
+    VersionedTable(spark, quarantine_path or state_dir(spark, "ad_report_quarantine", root)).write(bad_day_lines(ads))
     return validate_workbooks(ads)

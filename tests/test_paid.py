@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from reachlens.plans import paid
 from reachlens.schemas import AD_REPORT
+from reachlens.sinks.versioned import VersionedTable
 from reachlens.sources.tables import Tables
 from tests.conftest import data_dir
 from tests.helpers import rows
@@ -53,6 +55,23 @@ def test_missing_required_column_fails(spark):
         raise AssertionError("expected a failure")
 
 
+def test_stored_table_without_a_required_column_fails(spark, scratch):
+    t = Tables(spark, data_dir())
+    t.ad_report.drop("amount_spent_gbp").write.parquet(f"{scratch}/ad_report.parquet")
+    t.ad_aliases.write.parquet(f"{scratch}/ad_aliases.parquet")
+    with pytest.raises(ValueError, match="amount_spent_gbp"):
+        paid.paid_ad_facts(spark, scratch)
+
+
+def test_lines_with_a_bad_day_are_quarantined(spark, scratch):
+    ads = spark.createDataFrame([ad("w", 0, "2026-01-01", "x", 1.0), ad("w", 1, "2026-02-30", "x", 1.0),
+                                 ad("w", 2, None, "x", 1.0)], AD_REPORT)
+    ads.write.parquet(f"{scratch}/ad_report.parquet")
+    r = paid.ad_report_validation(spark, scratch, f"{scratch}/bad").first()
+    assert (r.lines, r.null_day, r.bad_day) == (3, 1, 1)
+    assert [x.row_pos for x in VersionedTable(spark, f"{scratch}/bad").read().collect()] == [1]
+
+
 def test_upsert_is_order_independent(spark, scratch):
     t = Tables(spark, data_dir())
     lines = paid.ad_lines(t.ad_report, t.ad_aliases)
