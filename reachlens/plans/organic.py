@@ -24,6 +24,8 @@ from reachlens.sinks.versioned import VersionedTable
 from reachlens.sources.snapshot import normalize_snapshot
 from reachlens.sources.tables import Tables
 
+# Words that disclose an advertising or gift relationship in a caption.
+DISCLOSURES = ["ad", "gifted", "paid partnership"]
 READABLE_SUFFIXES = ["csv", "xlsx", "xls"]
 # Snapshot metric -> export column.
 SNAPSHOT_METRICS = {"reach": "reach", "impressions": "views", "likes": "likes",
@@ -314,6 +316,25 @@ def directory_gaps(spark: SparkSession, root: str) -> DataFrame:
         .alias("account_names"))
 
 
+def undisclosed_lines(lines: DataFrame, owned: DataFrame, roster: DataFrame, words=DISCLOSURES) -> DataFrame:
+    """Creator lines whose whole caption holds none of the disclosure ``words`` as words of their own.
+
+    Letter case is ignored; a letter, digit or underscore next to a word makes it another word.
+    """
+    pattern = rf"(?i)(?<![\p{{L}}\p{{Nd}}_])({'|'.join(words)})(?![\p{{L}}\p{{Nd}}_])"
+    posts = not_owned(lines, owned).where(~F.coalesce(F.col("description"), F.lit("")).rlike(pattern))
+    posts = posts.select("row_pos", clean_username(F.col("account_username")).alias("_user"), "post_type", "permalink")
+    marks = unique_lookup(roster, "username").withColumnRenamed("username", "_paid")
+    return lookup_join(posts, marks, F.col("_user"), "_paid").select(
+        "row_pos", F.col("_user").alias("username"), "post_type", "permalink", F.col("_paid").isNotNull().alias("paid"))
+
+
+def undisclosed_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Creator posts of the chosen export that name no advertising or gift relationship."""
+    t = Tables(spark, root)
+    return undisclosed_lines(chosen_lines(t)[1], t.owned_accounts, t.paid_roster)
+
+
 def paid_roster_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Paid-roster usernames without a directory entry or without a post in the chosen export."""
     t = Tables(spark, root)
