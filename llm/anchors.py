@@ -32,14 +32,14 @@ def window_anchors(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray, wind
     of consecutive windows of one text that share an anchor. Texts shorter than a window have none.
     """
     empty = np.zeros(0, dtype=np.int64)
-    if len(data) < window:
+    long = np.flatnonzero(np.diff(offsets) >= window)
+    if not len(long):
         return empty.view(np.uint64), empty, empty, empty
     hashes = mix((sums[gram:] - sums[:-gram]) * powers(INVERSE, len(sums))[:len(sums) - gram])
     bits = np.uint64(len(hashes).bit_length())
     ranked = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
     least = sliding_minimum(ranked, window - gram + 1)
     valid = np.zeros(len(data) + 1, dtype=np.int8)
-    long = np.flatnonzero(np.diff(offsets) >= window)
     valid[offsets[long]] = 1
     valid[offsets[long + 1] - window + 1] = -1
     starts = np.flatnonzero(np.cumsum(valid[:len(least)]))

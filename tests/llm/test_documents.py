@@ -87,6 +87,12 @@ def test_repeated_windows_equal_brute_force(docs, empty):
     assert repeated_spans(empty).count() == 0
 
 
+def test_short_texts_hold_no_repeated_windows(spark):
+    # Together they are longer than a window, none of them is.
+    texts = spark.createDataFrame([(i, "short text " * 9) for i in range(20)], "doc_id long, text string").coalesce(1)
+    assert repeated_spans(texts).count() == 0
+
+
 def test_line_dedup_keeps_the_first_of_each_group(spark, empty):
     line = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
     near = line + " fifteen"
