@@ -15,7 +15,6 @@ from llm.textarrays import ASCII_LOWER, span_hashes, text_blocks, word_spans
 
 TOPIC_BITS = 3
 CONTENT_BYTES = 6
-STEPS = 64
 
 
 def with_topics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -78,33 +77,26 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = 20, tole
 
 def mix_to_targets(docs: DataFrame, tokens: Column, columns: list[str], power: float = 0.7, keep: float = 0.8,
                    id_col: str = "doc_id") -> DataFrame:
-    """`docs` with `probability` and `sampled`: a draw whose token shares meet tempered targets.
+    """`docs` with `copies`, `probability` and `sampled`: a draw whose token shares meet tempered targets.
 
     Targets are the shares of each of `columns` (source, language, topic, ...) raised to `power`. Raked
-    weights become probabilities, at most 1, scaled so that about `keep` of all tokens are expected to
-    stay. The draw depends on the id alone, so it is the same in every run. Null values are a group of
-    their own. Documents without tokens have the probability of their group, or 1 if it has no tokens.
+    weights become rates, the expected copies of a document, scaled so that the copies are expected to
+    hold `keep` times the tokens of `docs`. A document of a scarce group can have a rate above 1 and is
+    then drawn more than once: `copies` is the rate rounded up or down at random, `sampled` tells whether
+    there are any, and `probability` is the chance of that. Shares meet the targets when each document
+    counts `copies` times. The draw depends on the id alone, so it is the same in every run. Null values
+    are a group of their own. Documents without tokens have the rate of their group, or 1 if it has no
+    tokens.
     """
     named = [F.coalesce(F.col(c).cast("string"), F.lit("\0none")).alias(f"_{c}") for c in columns]
     docs = docs.withColumns({f"_{c}": x for c, x in zip(columns, named)}).withColumn("_tokens", tokens)
     keys = [f"_{c}" for c in columns]
     cells = settled(docs.groupBy(*keys).agg(F.sum("_tokens").alias("tokens")).where("tokens > 0"))
-    raked = rake(cells, {c: settled(tempered(cells, c, power)) for c in keys}).withColumn("ratio", F.col("weight") / F.col("tokens"))
-    # Ratios in steps of 1/64 octave: a short table to solve for the scale, whatever the number of cells.
-    steps = raked.groupBy(F.round(F.log2("ratio") * STEPS).alias("step")).agg(F.sum("tokens")).toPandas().to_numpy(dtype=float)
-    rates = raked.select(*keys, F.least(F.lit(1.0), F.col("ratio") * _scale(steps, keep)).alias("probability"))
+    raked = rake(cells, {c: settled(tempered(cells, c, power)) for c in keys})
+    # Raked weights add up to all tokens.
+    rates = raked.select(*keys, (F.col("weight") / F.col("tokens") * keep).alias("_rate"))
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(17)), F.lit(1 << 30)) / float(1 << 30)
-    return docs.join(rates, keys, "left").withColumn("probability", F.coalesce("probability", F.lit(1.0))).withColumn(
-        "sampled", draw < F.col("probability")).drop(*keys, "_tokens")
-
-
-def _scale(steps: np.ndarray, keep: float) -> float:
-    """The factor on ratios with which `keep` of the tokens are expected to stay."""
-    if not len(steps):
-        return 1.0
-    ratio, tokens = np.exp2(steps[:, 0] / STEPS), steps[:, 1]
-    low, high = 0.0, 1 / ratio.min()
-    for _ in range(60):
-        middle = (low + high) / 2
-        low, high = (middle, high) if (np.minimum(1, middle * ratio) * tokens).sum() < keep * tokens.sum() else (low, middle)
-    return high
+    rate = F.coalesce("_rate", F.lit(1.0))
+    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+    return docs.join(rates, keys, "left").withColumns(
+        {"copies": copies, "probability": F.least(F.lit(1.0), rate), "sampled": copies > 0}).drop(*keys, "_tokens", "_rate")

@@ -115,7 +115,7 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """The sampling probability of every document, and whether it is drawn, for balanced sources, languages and topics."""
+    """How many copies of every document are drawn, and the chance of any, for balanced sources, languages and topics."""
     docs = with_topics(table(spark, folder, "documents").select("doc_id", "source", "lang", "text")).drop("text")
     return mix_to_targets(docs, F.col("words"), ["source", "lang", "topic"])
 

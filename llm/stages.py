@@ -38,9 +38,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents drawn so that sources, languages and topics meet their target shares of words."""
+    """Documents drawn so that sources, languages and topics meet their target shares of words.
+
+    A document of a scarce group can be drawn, and stand in the result, more than once.
+    """
     mixed = mix_to_targets(with_topics(docs), F.col("words"), ["source", "lang", "topic"])
-    return mixed.where("sampled").select(*docs.columns)
+    drawn = mixed.where("sampled").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return drawn.select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from llm.ordering import with_next
 from llm.packing import pack_documents
 from llm.repeats import repeated_spans, text_key
 from llm.sharding import assign_shards
+from llm.stages import mix_sources
 from llm.toxicity import build_toxicity_index, score_toxicity
 
 SCHEMA = "doc_id long, text string, score string, bands string"  # two columns named like internal ones
@@ -169,16 +170,28 @@ def test_next_row_wraps_around(spark):
     assert got == {str(i): str((i + 1) % 50) for i in range(50)}
 
 
-def test_mixing_moves_shares_towards_targets(spark, empty):
+def test_mixing_meets_targets(spark, empty):
     rows = [(i, "big" if i % 10 else "small", None if i % 7 == 0 else "en", 10) for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, n long")
     got = mix_to_targets(docs, F.col("n"), ["source", "lang"], power=0.5, keep=0.5).toPandas()
-    assert len(got) == 6000 and abs(got.sampled.mean() - 0.5) < 0.03
-    share = (got[got.sampled].source == "small").mean()
-    assert 0.17 < share < 0.25  # a tenth of all rows; every row of it stays
+    assert len(got) == 6000 and abs(got.copies.mean() - 0.5) < 0.03
+    assert ((got.copies > 0) == got.sampled).all() and got.probability.between(0, 1).all()
+    for drawn, rare in ((got.source == "small", 1 / 10), (got.lang.isna(), 1 / 7)):
+        target = rare ** 0.5 / (rare ** 0.5 + (1 - rare) ** 0.5)
+        assert abs(got.copies[drawn].sum() / got.copies.sum() - target) < 0.02
     assert mix_to_targets(empty, F.length("text"), ["score"]).count() == 0
 
 
+def test_mixed_documents_stand_once_for_each_copy(spark):
+    rows = [(i, "small" if i % 50 == 0 else "big", "en", "the same words in every text") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
+    got = mix_sources(spark, docs, "")
+    assert got.columns == docs.columns
+    count = Counter(r.doc_id for r in got.select("doc_id").collect())
+    assert {count[i] for i in range(0, 2000, 50)} == {2, 3}
+    assert {n for i, n in count.items() if i % 50} == {1}
+
+
 def test_language_of_held_out_texts(spark, empty):
     rng = random.Random(1)
     rows = [(i, " ".join(words(rng, 30, "abcdefg" if i % 2 else "nopqrst")), "aa" if i % 2 else "nn") for i in range(200)]
