@@ -53,25 +53,21 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = 20, tole
     """`cells` (one row per combination, with tokens) and `weight`, their tokens fitted to the targets.
 
     Iterative proportional fitting: weights are scaled to the targets of one dimension after the other
-    until the first dimension still fits within `tolerance` after all others, or `sweeps` are done, as
+    until a whole sweep finds every dimension within `tolerance` of its targets, or `sweeps` are done, as
     when combinations that the targets need do not occur.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     cells = cells.withColumn("weight", F.col("tokens").cast("double"))
     for _ in range(sweeps):
-        off = None
+        cells = cells.withColumn("off", F.lit(0.0))
         for column, target in targets.items():
             sums = cells.groupBy(column).agg(F.sum("weight").alias("sum"))
             scale = sums.join(target, column).select(column, (F.col("target") * total / F.col("sum")).alias("scale"))
-            cells = cells.join(scale, column)
-            off = F.abs(F.col("scale") - 1) if off is None else off
-            cells = cells.withColumn("weight", F.col("weight") * F.col("scale"))
-            cells = cells.withColumn("off", off) if "off" not in cells.columns else cells
-            cells = cells.drop("scale")
+            cells = cells.join(scale, column).withColumns({
+                "weight": F.col("weight") * F.col("scale"), "off": F.greatest("off", F.abs(F.col("scale") - 1))}).drop("scale")
         cells = settled(cells)
         if (cells.agg(F.max("off")).first()[0] or 0) < tolerance:
             break
-        cells = cells.drop("off")
     return cells.drop("off")
 
 

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from llm.fingerprints import combined, fingerprints, likeness
 from llm.language import fit_language_model, identify_languages
 from llm.lines import line_key, repeated_lines, without_lines
-from llm.mixing import mix_to_targets
+from llm.mixing import mix_to_targets, rake
 from llm.near_duplicates import near_duplicates
 from llm.neighbours import nearest
 from llm.ordering import with_next
@@ -192,6 +192,17 @@ def test_mixed_documents_stand_once_for_each_copy(spark):
     assert {n for i, n in count.items() if i % 50} == {1}
 
 
+def test_raking_fits_every_dimension(spark):
+    # One source fits from the start; languages and topics pull at each other.
+    rows = [("s", "a", 0, 800), ("s", "a", 1, 50), ("s", "b", 0, 50), ("s", "b", 1, 100)]
+    cells = spark.createDataFrame(rows, "source string, lang string, topic long, tokens long")
+    half = {c: cells.select(c).distinct().withColumn("target", F.lit(0.5)) for c in ("lang", "topic")}
+    one = cells.select("source").distinct().withColumn("target", F.lit(1.0))
+    got = rake(cells, {"source": one, **half}).toPandas()
+    for column in half:
+        assert np.allclose(got.groupby(column).weight.sum(), 500, rtol=0.002)
+
+
 def test_language_of_held_out_texts(spark, empty):
     rng = random.Random(1)
     rows = [(i, " ".join(words(rng, 30, "abcdefg" if i % 2 else "nopqrst")), "aa" if i % 2 else "nn") for i in range(200)]
