@@ -21,9 +21,10 @@ LINES_AT_ONCE = 1 << (64 - TOKEN_BITS - RANK_BITS)
 NEWLINE = 10
 
 
-def _line_tokens(data: np.ndarray, offsets: np.ndarray,
-                 width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(token, its line) of the lines of `width` words or more; the text and the number of each such line.
+def _line_tokens(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[
+        np.ndarray, np.ndarray, np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(token, its line) of the lines of `width` words or more; the text and the number of each such line;
+    and for each shorter line that has words, the hash of them all, its text and its number.
 
     Tokens are 38-bit hashes of runs of `width` lower-cased words.
     """
@@ -33,9 +34,11 @@ def _line_tokens(data: np.ndarray, offsets: np.ndarray,
     starts, ends = word_spans(data, cuts)
     counts = np.diff(np.searchsorted(starts, cuts))
     tokens, made = shingle_hashes(span_hashes(data, starts, ends, ASCII_LOWER), counts, width)
-    long = counts >= width
-    tokens = tokens[np.repeat(long, made)] >> np.uint64(64 - TOKEN_BITS)
-    return tokens, np.repeat(np.arange(long.sum()), made[long]), text[long], number[long]
+    long, short = counts >= width, (counts > 0) & (counts < width)
+    of_long = np.repeat(long, made)
+    whole = tokens[~of_long], text[short], number[short]
+    tokens = tokens[of_long] >> np.uint64(64 - TOKEN_BITS)
+    return tokens, np.repeat(np.arange(long.sum()), made[long]), text[long], number[long], whole
 
 
 def _line_sets(tokens: np.ndarray, line: np.ndarray, rank: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -60,13 +63,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
 
     A line's tokens are its distinct runs of `width` words. Two lines match if 100 * intersection >=
     `percent` * union. Of lines that match, also by way of others, the first stays, by ascending id
-    (null first), text key and line number. Lines of fewer than `width` words are left alone. `key` is
-    `line_key(id_col, text_col)`; rows equal in id and text are one text.
+    (null first), text key and line number. A line of fewer than `width` words matches lines of the same
+    words only; lines without words are left alone. `key` is `line_key(id_col, text_col)`; rows equal in
+    id and text are one text.
 
     Equal lines become one class first. Tokens are ordered by rarity, counted over all lines, and only so
     many of the rarest are posted that two matching lines must share one (prefix filter; a later token's
     position leaves too few behind it). Classes that share a posted token are tied to the smallest of
-    them, and what hangs together is compared on whole sets among lines of fitting length.
+    them, and what hangs together is compared on whole sets among lines of fitting length. Short lines
+    are classes by a hash of all their words and post nothing.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), line_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
 
@@ -84,10 +89,20 @@ def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
     often[counted[:, 0]] = counted[:, 1]
     rank = np.minimum(2 * np.log2(often + 1), (1 << RANK_BITS) - 1).astype(np.uint64)
 
+    def posts(batch: pa.RecordBatch, row: np.ndarray, number: np.ndarray, name: np.ndarray, posted: np.ndarray,
+              prefix: np.ndarray) -> pa.RecordBatch:
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(posted))), pa.int32()), pa.array(prefix.view(np.int64)))
+        rows_of = pa.array(row)
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0).take(rows_of), batch.column(1).take(rows_of), pa.array(number), pa.array(name.view(np.int64)), lists],
+            ["id", "key", "line", "class", "prefix"])
+
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, _, data, offsets in text_blocks(batch.column(2)):
-                tokens, line, text, number = _line_tokens(data, offsets, width)
+                tokens, line, text, number, (words, own, at) = _line_tokens(data, offsets, width)
+                if len(words):
+                    yield posts(batch, a + own, at, words, np.zeros(len(words), np.int64), words[:0])
                 if not len(line):
                     continue
                 tokens, line = _line_sets(tokens, line, rank)
@@ -96,24 +111,20 @@ def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
                 name = mix(np.add.reduceat(mix(tokens), first) + size.astype(np.uint64))
                 posted = size - -(-size * percent // 100) + 1
                 prefix = tokens[np.arange(len(line)) - first[line] < posted[line]]
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(posted))), pa.int32()), pa.array(prefix.view(np.int64)))
-                rows_of = pa.array(a + text)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows_of), batch.column(1).take(rows_of), pa.array(number), pa.array(name.view(np.int64)), lists],
-                    ["id", "key", "line", "class", "prefix"])
+                yield posts(batch, a + text, number, name, posted, prefix)
 
     lines = settled(rows.mapInArrow(post, "id long, key long, line long, class long, prefix array<long>"))
     where = F.struct("id", "key", "line")
     ties = _shared(lines.select("class", F.explode("prefix").alias("token")))
     tied = settled(connected_components(ties, "class", "centre"))
     # Each tied class is read again from the text of its first line.
-    first = lines.join(tied, F.col("class") == F.col("node")).groupBy("class", "component").agg(F.min(where).alias("at"))
+    first = lines.where(F.size("prefix") > 0).join(tied, F.col("class") == F.col("node")).groupBy("class", "component").agg(F.min(where).alias("at"))
     wanted = first.groupBy("at.key").agg(F.collect_list(F.struct("at.line", "class", "component")).alias("wanted"))
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, data, offsets in _expanded_blocks(batch.column(0)):
-                tokens, line, text, number = _line_tokens(data, offsets, width)
+                tokens, line, text, number, _ = _line_tokens(data, offsets, width)
                 tokens, line = _line_sets(tokens, line)
                 place = {at: i for i, at in enumerate(zip(text.tolist(), number.tolist()))}
                 out: tuple[list, list, list] = ([], [], [])

@@ -101,12 +101,21 @@ def test_line_dedup_keeps_the_first_of_each_group(spark, empty):
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     found = repeated_lines(docs)
     got = {r.doc_id: r.lines for r in docs.withColumn("key", line_key("doc_id", "text")).join(found, "key").collect()}
-    assert got == {1: [2], 2: [1]}
+    assert got == {1: [2], 2: [0, 1]}
     left = {r.doc_id: r.text for r in without_lines(docs, found).collect()}
-    assert left == {1: f"{line}\nshort", 2: "short\nsomething else entirely stands on this line", 3: None, 4: ""}
+    assert left == {1: f"{line}\nshort", 2: "something else entirely stands on this line", 3: None, 4: ""}
     assert repeated_lines(empty).count() == 0
 
 
+def test_short_lines_go_only_when_all_their_words_repeat(spark):
+    texts = [(1, "All rights reserved.\n\nRead more\n}"), (2, "all  rights reserved.\n\nRead more now\nmore Read\n}\nRead more"), (3, "Read more")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = repeated_lines(docs)
+    got = {r.doc_id: r.lines for r in docs.withColumn("key", line_key("doc_id", "text")).join(found, "key").collect()}
+    assert got == {2: [0, 4, 5], 3: [0]}
+    assert {r.doc_id: r.text for r in without_lines(docs, found).collect()} == {1: texts[0][1], 2: "\nRead more now\nmore Read"}
+
+
 def test_packing_round_trip(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
