@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,16 @@ def settled(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, written once as compressed Parquet in the shared checkpoint folder and read back.
+
+    Takes less room than `settled` and gives later plans the true size of the rows.
+    """
+    path = f"{state_root(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def with_squeezed_text(rows: DataFrame, text_col: str) -> DataFrame:
     """The rows with their texts compressed, so that a join moves fewer bytes."""
     place = rows.columns.index(text_col)

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from llm.alignment import align_tokenizers, with_link_counts
 from llm.fingerprints import fingerprints, likeness, printed
 from llm.language import fit_language_model, identify_languages
 from llm.lines import line_key, repeated_lines
@@ -22,6 +23,8 @@ from llm.toxicity import build_toxicity_index, score_toxicity
 SHARD_BYTES = 64 << 20
 TOXIC_FROM = 0.7
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -126,3 +129,12 @@ def lines_to_remove(spark: SparkSession, folder: str) -> DataFrame:
     found = repeated_lines(docs)
     return docs.select("doc_id", line_key("doc_id", "text").alias("key"), F.size(F.split("text", "\n")).alias("n_lines")).join(
         found, "key", "left").select("doc_id", F.greatest("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("lines", F.array().cast("array<long>")).alias("removed"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how common the linked pairs are."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    found = align_tokenizers(table(spark, folder, "documents"), os.path.join(tokenizers, BYTE_TOKENIZER_FILE),
+                             os.path.join(tokenizers, PIECE_TOKENIZER_FILE))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return with_link_counts(found.withColumn("groups_sha256", digest).drop("groups")).drop("row")
