@@ -89,43 +89,62 @@ class PieceTokenizer:
 
 
 class Windows(dict):
-    """Alignments by window: a key holds the ids of both tokenizers, and each distinct key is aligned once."""
+    """Numbers of windows by their key, the ids of both tokenizers; each distinct window is aligned once.
 
-    def __init__(self, a_size: np.ndarray, b_size: np.ndarray) -> None:
-        self._a_size, self._b_size = a_size.tolist(), b_size.tolist()
-        self._pairs: dict[int, int] = {}
+    A link is stored as first id * size of the second vocabulary + second id.
+    """
+
+    def __init__(self, a: Spellings, b: Spellings) -> None:
+        self._sides = a.size, b.size
+        self._decimals = Spellings([b"%d," % i for i in range(max(len(a.size), len(b.size)))])
+        self._new: list[bytes] = []
         self.groups: list[str] = []
-        self.n_groups, self.links, self.link_at, self.pairs = array("q"), array("q"), array("q", [0]), array("q")
+        self.n_groups, self.links, self.link_at = array("q"), array("q"), array("q", [0])
 
     def __missing__(self, key: bytes) -> int:
-        ids = np.frombuffer(key, dtype=np.uint32).tolist()
-        cut = next(i for i, x in enumerate(ids) if x >= SECOND)
-        a, b = ids[:cut], [x - SECOND for x in ids[cut:]]
-        groups, i, j, first_i, first_j = [], 0, 0, 0, 0
-        end_a, end_b = self._a_size[a[0]], self._b_size[b[0]]
-        while True:
-            pair = a[i] << 32 | b[j]
-            if pair not in self._pairs:
-                self._pairs[pair] = len(self.pairs)
-                self.pairs.append(pair)
-            self.links.append(self._pairs[pair])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-                first_i, first_j = i, j
-                if i == len(a):
-                    break
-            if step_a:
-                end_a += self._a_size[a[i]]
-            if step_b:
-                end_b += self._b_size[b[j]]
-        self.groups.append(";".join(groups))
-        self.n_groups.append(len(groups))
-        self.link_at.append(len(self.links))
-        self[key] = number = len(self.groups) - 1
+        self[key] = number = len(self)
+        self._new.append(key)
         return number
 
+    def numbers(self, keys: list[bytes]) -> np.ndarray:
+        """The number of each key's window; those not met before are aligned together."""
+        found = np.fromiter(map(self.__getitem__, keys), dtype=np.int64, count=len(keys))
+        if self._new:
+            self._align(self._new)
+            self._new = []
+        return found
+
+    def _align(self, keys: list[bytes]) -> None:
+        ids = np.frombuffer(b"".join(keys), dtype=np.uint32)
+        window = np.repeat(np.arange(len(keys)), [len(k) // 4 for k in keys])
+        second = ids >= SECOND
+        a, b = ids[~second].astype(np.int64), ids[second].astype(np.int64) - SECOND
+        # Both sides of a window hold the same bytes, so ends of either side can be compared across all windows.
+        a_end, b_end = (np.cumsum(size[side]) for size, side in zip(self._sides, (a, b)))
+        sides = np.zeros(a_end[-1] + 1, dtype=np.int8)
+        sides[a_end] = 1
+        sides[b_end] += 2
+        end = np.flatnonzero(sides)
+        a_at = np.searchsorted(a_end, end)
+        owner = window[~second][a_at]
+        shared = end[sides[end] == 3]
+        self.links.frombytes((a[a_at] * len(self._sides[1]) + b[np.searchsorted(b_end, end)]).tobytes())
+        self.link_at.frombytes((self.link_at[-1] + np.cumsum(np.bincount(owner))).tobytes())
+        self.n_groups.frombytes(np.bincount(owner[sides[end] == 3]).tobytes())
+        # Each group's tokens in order: first side, then second.
+        a_group, b_group = np.searchsorted(shared, a_end), np.searchsorted(shared, b_end)
+        a_last, b_last = np.searchsorted(a_end, shared, side="right"), np.searchsorted(b_end, shared, side="right")
+        order = np.empty(len(ids), dtype=np.int64)
+        order[np.arange(len(a)) + np.concatenate(([0], b_last))[a_group]] = a
+        order[np.arange(len(b)) + a_last[b_group]] = b
+        text = self._decimals.spell(order)
+        after = np.cumsum(self._decimals.size[order])
+        text[after[a_last + np.concatenate(([0], b_last[:-1])) - 1] - 1] = ord("|")
+        text[after[a_last + b_last - 1] - 1] = ord(";")
+        last = after[np.flatnonzero(np.diff(window, append=len(keys)))].tolist()
+        whole = text.tobytes().decode("ascii")
+        self.groups += [whole[lo:hi - 1] for lo, hi in zip([0, *last], last)]
+
 
 class Aligner:
     """Both tokenizers of a worker process and the windows it has met."""
@@ -135,7 +154,7 @@ class Aligner:
         self._forget()
 
     def _forget(self) -> None:
-        self._windows = Windows(self._a.spellings.size, self._b.spellings.size)
+        self._windows = Windows(self._a.spellings, self._b.spellings)
 
     def align(self, texts: list[str]) -> dict[str, pa.Array]:
         """Columns with a value per text: numbers of tokens, groups and links, the groups, and the linked pairs."""
@@ -143,7 +162,7 @@ class Aligner:
             self._forget()
         kept, a, b, size = self._faithful(texts)
         n_a, n_b, n_groups, n_links = np.zeros((4, len(texts)), dtype=np.int64)
-        groups, pairs, counts = [""] * len(texts), np.zeros((3, 0), dtype=np.int64), np.zeros(len(texts), dtype=np.int64)
+        groups, pairs, counts = [""] * len(texts), np.zeros((2, 0), dtype=np.int64), np.zeros(len(texts), dtype=np.int64)
         if len(kept):
             n_a[kept], n_b[kept] = [len(x) for x in a], [len(x) for x in b]
             start, window = self._split(np.concatenate(a), np.concatenate(b))
@@ -158,9 +177,12 @@ class Aligner:
                 groups[row] = ";".join(map(known.groups.__getitem__, numbers[lo:hi]))
             ends = np.cumsum(held)
             link = np.array(known.links)[np.repeat(link_at[window] - (ends - held), held) + np.arange(ends[-1])]
-            found, times = np.unique(np.repeat(kept, n_links[kept]) << 32 | link, return_counts=True)
-            pairs = np.array(known.pairs)[found & (SECOND - 1)], times
-            counts = np.bincount(found >> 32, minlength=len(texts))
+            second = len(self._b.spellings.size)
+            kinds = second * len(self._a.spellings.size)
+            found, times = np.unique(np.repeat(kept, n_links[kept]) * kinds + link, return_counts=True)
+            row, code = np.divmod(found, kinds)
+            pairs = code // second << 32 | code % second, times
+            counts = np.bincount(row, minlength=len(texts))
         linked = pa.StructArray.from_arrays([pa.array(pairs[0], pa.int64()), pa.array(pairs[1], pa.int64())], ["pair", "times"])
         at = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32())
         return {"n_a": pa.array(n_a), "n_b": pa.array(n_b), "n_groups": pa.array(n_groups), "n_links": pa.array(n_links),
@@ -198,8 +220,7 @@ class Aligner:
         keys[np.arange(len(a)) + np.repeat(b_first, a_last - a_first)] = a
         keys[np.arange(len(b)) + np.repeat(a_last, b_last - b_first)] = b | np.uint32(SECOND)
         packed, cuts = keys.tobytes(), (4 * np.append(a_first + b_first, len(keys))).tolist()
-        window = map(self._windows.__getitem__, [packed[lo:hi] for lo, hi in zip(cuts, cuts[1:])])
-        return a_at[a_first], np.fromiter(window, dtype=np.int64, count=len(a_first))
+        return a_at[a_first], self._windows.numbers([packed[lo:hi] for lo, hi in zip(cuts, cuts[1:])])
 
 
 @lru_cache(maxsize=1)
