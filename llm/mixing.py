@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from llm.frames import settled
+from llm.frames import settled, stored
 from llm.textarrays import ASCII_LOWER, span_hashes, text_blocks, word_spans
 
 TOPIC_BITS = 3
@@ -65,7 +65,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = 20, tole
             scale = sums.join(target, column).select(column, (F.col("target") * total / F.col("sum")).alias("scale"))
             cells = cells.join(scale, column).withColumns({
                 "weight": F.col("weight") * F.col("scale"), "off": F.greatest("off", F.abs(F.col("scale") - 1))}).drop("scale")
-        cells = settled(cells)
+        cells = stored(cells)
         if (cells.agg(F.max("off")).first()[0] or 0) < tolerance:
             break
     return cells.drop("off")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.lines import repeated_lines, without_lines
@@ -19,10 +19,17 @@ from llm.queries import TOKENIZER_FILE, TOXIC_FROM, table
 from llm.toxicity import build_toxicity_index, with_toxicity
 
 
+def _set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """`docs` with all but the `used` columns renamed, so that none clashes with a made one, and how to get them back."""
+    names = {c: c if c in used else f"_own{i}" for i, c in enumerate(docs.columns)}
+    return docs.select(*(F.col(f"`{c}`").alias(name) for c, name in names.items())), [F.col(name).alias(c) for c, name in names.items()]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity, judged from all labelled documents, is under the limit."""
     index = build_toxicity_index(docs, table(spark, folder, "labels"))
-    return with_toxicity(docs, index).where(F.col("score") < TOXIC_FROM).select(*docs.columns)
+    rows, own = _set_aside(docs, "doc_id", "text")
+    return with_toxicity(rows, index).where(F.col("score") < TOXIC_FROM).select(*own)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,9 +39,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    found = near_duplicates(docs, percent=80).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies.
+
+    Documents go by id and text: rows equal in both are one document, and rows that only share an id, or
+    have none, are compared like any others.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    kept = near_duplicates(keyed, percent=80, id_col="_key").where("_key = component_id").select("_key").distinct()
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,9 +54,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A document of a scarce group can be drawn, and stand in the result, more than once.
     """
-    mixed = mix_to_targets(with_topics(docs), F.col("words"), ["source", "lang", "topic"])
-    drawn = mixed.where("sampled").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return drawn.select(*docs.columns)
+    rows, own = _set_aside(docs, "doc_id", "text", "source", "lang")
+    mixed = mix_to_targets(with_topics(rows), F.col("words"), ["source", "lang", "topic"])
+    return mixed.where("sampled").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*own)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
