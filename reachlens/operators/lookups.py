@@ -9,25 +9,19 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-def estimated_size_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` after column pruning, or None if unknown."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
+def estimated_size_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` after column pruning; very large if nothing is known."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """``df`` with a broadcast hint if its estimated size is at most ``limit``.
 
-    Beyond the limit (or when no estimate exists) the hint is left off and
-    Spark plans a shuffle join, which adaptive execution may still turn into
-    a broadcast once real sizes are known.
+    Beyond the limit the hint is left off and Spark plans a shuffle join,
+    which adaptive execution may still turn into a broadcast once real sizes
+    are known.
     """
-    size = estimated_size_bytes(df)
-    if size is not None and size <= limit:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if estimated_size_bytes(df) <= limit else df
 
 
 def unique_lookup(df: DataFrame, key: str, *values: str) -> DataFrame:

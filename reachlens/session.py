@@ -52,7 +52,7 @@ def state_root(spark: SparkSession) -> str:
 
 # Layout version of the state folders; a new layout gets new folders, so a
 # job never reads state written in an older layout.
-STATE_VERSION = "v4"
+STATE_VERSION = "v5"
 
 
 def state_dir(spark: SparkSession, job: str, source: str) -> str:

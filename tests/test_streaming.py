@@ -43,8 +43,8 @@ def test_intraday_shard_replaced_by_daily_shard(spark, scratch):
 def test_moved_window_reads_only_new_shards(spark, scratch, monkeypatch):
     events = read_web_events(spark, data_dir("sf0.001"))
     state, taken = os.path.join(scratch, "state"), []
-    commit = TrafficState.commit
-    monkeypatch.setattr(TrafficState, "commit", lambda self, parts, units: taken.append(len(units)) or commit(self, parts, units))
+    store = TrafficState.store
+    monkeypatch.setattr(TrafficState, "store", lambda self, rows, unit, units: taken.append(len(units)) or store(self, rows, unit, units))
     # (newest shard, report date, shards to process); the last report looks back from an earlier day.
     for newest, day, new in [("20260620", "2026-06-20", None), ("20260621", "2026-06-21", 1),
                              ("20260622", "2026-06-22", 1), ("20260622", "2026-06-10", None)]:
@@ -55,13 +55,19 @@ def test_moved_window_reads_only_new_shards(spark, scratch, monkeypatch):
         assert new is None or taken == [new]
 
 
-def test_log_is_summed_up(spark, scratch, monkeypatch):
-    monkeypatch.setattr("reachlens.streaming.traffic_state.ENTRIES_BEFORE_SUMMARY", 3)
+def test_refresh_derives_only_changed_days(spark, scratch):
+    made = [tagged(f"2024012{i}", "session_start", user="a", date=f"2024012{i}") for i in range(4)]
     state = TrafficState(spark, scratch)
-    for i in range(9):
-        state._append({"runs": {f"unit{i}": "r"}, "since": str(i)})
-    assert len(state.log()["runs"]) == 9 and state.log()["since"] == "8"
-    assert any(n.endswith("-all.json") for n in os.listdir(scratch + "/log"))
+    state.store(events_df(spark, made[:3]), F.col("shard"), ["20240120", "20240121", "20240122", "20240119"])
+    assert len(state.refresh("2024-01-30", 30)) == 3 and state.refresh("2024-01-30", 30) == []
+    late = tagged("20240123", "session_start", user="b", date="20240120")
+    # A run that stops between its two writes: the next refresh still finds the days it touched.
+    state.store(events_df(spark, [made[3], late]), F.col("shard"), ["20240123"])
+    assert sorted(map(str, TrafficState(spark, scratch).refresh("2024-01-30", 30))) == ["2024-01-20", "2024-01-23"]
+    assert state.partials.keys() == {"20240119", "20240120", "20240121", "20240122", "20240123"}
+    # A later window leaves the oldest day's own shard out, but keeps its late row.
+    assert list(map(str, state.refresh("2024-01-31", 10))) == ["2024-01-20"]
+    assert sorted((str(r.date), r.sessions) for r in state.current_report().collect()) == [(f"2024-01-2{i}", 1) for i in range(4)]
 
 
 def test_late_rows_count_toward_their_day(spark, scratch):
