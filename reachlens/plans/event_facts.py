@@ -9,7 +9,7 @@ from reachlens.functions.dates import parse_compact_date
 from reachlens.functions.params import first_param
 from reachlens.plans.traffic import INFLUENCER
 from reachlens.session import state_dir
-from reachlens.sinks.versioned import VersionedTable
+from reachlens.sinks.partitioned import PartitionedTable
 from reachlens.sources.events import read_web_events
 
 # Parameters that become columns, and the slot each is read from.
@@ -20,6 +20,9 @@ FLAT_PARAMS = {
 }
 FACT_COLUMNS = ["date", "event_timestamp", "event_name", "platform", "stream_id", "user_pseudo_id", *FLAT_PARAMS,
                 "copies"]
+SLOT_TYPES = {"string_value": "string", "int_value": "bigint", "double_value": "double"}
+STORED_EVENTS = ("date date, event_timestamp timestamp, event_name string, platform string, stream_id string, user_pseudo_id string, "
+                 + ", ".join(f"{key} {SLOT_TYPES[slot]}" for key, slot in FLAT_PARAMS.items()) + ", copies bigint")
 
 
 def flat_events(events: DataFrame) -> DataFrame:
@@ -34,11 +37,26 @@ def flat_events(events: DataFrame) -> DataFrame:
                        "platform", "stream_id", "user_pseudo_id", *values, "copies")
 
 
-def web_event_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Write the flattened events in one folder per day and return the written table."""
-    table = VersionedTable(spark, state_dir(spark, "web_event_facts", root))
-    table.write(flat_events(read_web_events(spark, root)).hint("rebalance", "date"), partition_by=["date"])
-    return table.read().select(F.col("date").cast("date").alias("date"), *FACT_COLUMNS[1:])
+def web_event_facts(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """Bring the stored table of flattened events up to date and return it.
+
+    A day is written again only if the log holds other events for it than the table, as it does when a new
+    shard brings late rows; all other days stay as they are stored.
+    """
+    events = read_web_events(spark, root)
+    table = PartitionedTable(spark, store_path or state_dir(spark, "web_event_facts", root), STORED_EVENTS, "date")
+    # Events are told apart by time, name and visitor; equal sums mean equal events.
+    mark = F.xxhash64("event_timestamp", "event_name", "user_pseudo_id", "stream_id").cast("decimal(28, 0)")
+    held = events.groupBy(parse_compact_date(F.col("event_date")).alias("date")).agg(F.struct(F.count(F.lit(1)), F.sum(mark)).alias("n"))
+    stored = table.read().groupBy(F.col("date").alias("day")).agg(
+        F.struct(F.sum("copies"), F.sum(mark * F.col("copies")).cast("decimal(38, 0)")).alias("was"))
+    changed = held.join(stored, F.col("date").eqNullSafe(F.col("day")), "left").where(~F.col("n").eqNullSafe(F.col("was")))
+    days = [r[0] for r in changed.select("date").collect()]  # one value per day
+    if days:
+        day = parse_compact_date(F.col("event_date"))
+        known = day.isin([d for d in days if d is not None])
+        table.replace(flat_events(events.where(F.coalesce(known, F.lit(None in days)))))
+    return table.read()
 
 
 def audience_overlap(events: DataFrame, medium: str = INFLUENCER) -> DataFrame:

@@ -8,6 +8,8 @@ product tag of each permalink over from the previous snapshot.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,15 @@ from reachlens.functions.tiers import classify_tier, tier_of_rank, tier_rank
 from reachlens.operators.diff import multiset_diff
 from reachlens.operators.ids import assign_gap_free_ids
 from reachlens.operators.lookups import lookup_join, unique_lookup
-from reachlens.schemas import POST_REQUIRED_HEADERS, SNAPSHOT_COLUMNS
+from reachlens.schemas import POST_REQUIRED_HEADERS, POST_SNAPSHOT_STORED, SNAPSHOT_COLUMNS
+from reachlens.session import state_dir
+from reachlens.sinks.bucketed import BucketedTable
 from reachlens.sinks.versioned import VersionedTable
 from reachlens.sources.snapshot import normalize_snapshot
 from reachlens.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 # Words that disclose an advertising or gift relationship in a caption.
 DISCLOSURES = ["ad", "gifted", "paid partnership"]
 READABLE_SUFFIXES = ["csv", "xlsx", "xls"]
@@ -118,8 +124,11 @@ def carried_tags(snapshot: DataFrame) -> DataFrame:
 
 def post_facts(lines: DataFrame, owned: DataFrame, directory: DataFrame, roster: DataFrame,
                tags: DataFrame) -> DataFrame:
-    """Snapshot rows for the creator lines of one export, ids 1..N in line order."""
-    posts = not_owned(lines, owned)
+    """Snapshot rows for the creator lines of one export, ids 1..N in line order.
+
+    Ids are numbered on the lines themselves, before the lookups, so no lookup join runs twice.
+    """
+    posts = assign_gap_free_ids(not_owned(lines, owned), "row_pos")
     posts = posts.withColumn("_u", clean_username(F.col("account_username")))
     roster_marks = unique_lookup(roster, "username").withColumn("_paid", F.lit(True))
     posts = lookup_join(posts, roster_marks, F.col("_u"), "username").drop("username")
@@ -131,7 +140,7 @@ def post_facts(lines: DataFrame, owned: DataFrame, directory: DataFrame, roster:
     paid = F.coalesce(F.col("_paid"), F.lit(False))
     metrics = {k: strict_metric(F.col(v), v) for k, v in SNAPSHOT_METRICS.items()}
     enriched = posts.select(
-        "row_pos",
+        "id",
         F.coalesce(F.col("_dir_creator"),
                    F.when(~is_blank(F.col("account_name")), F.col("account_name")),
                    F.col("_u")).alias("creator"),
@@ -149,7 +158,7 @@ def post_facts(lines: DataFrame, owned: DataFrame, directory: DataFrame, roster:
     enriched = enriched.withColumn(
         "tier", classify_tier(F.col("reach"), F.col("likes") + F.col("comments") + F.col("saves"),
                               F.col("paid")))
-    return assign_gap_free_ids(enriched, "row_pos").select(*SNAPSHOT_COLUMNS)
+    return enriched.select(*SNAPSHOT_COLUMNS)
 
 
 def ownership_split(lines: DataFrame, owned: DataFrame) -> DataFrame:
@@ -221,16 +230,53 @@ def roster_line(facts: DataFrame) -> DataFrame:
 
 # Refresh with a stored snapshot -------------------------------------------
 
+class PostSnapshots:
+    """Published post snapshots, and the product tags of each in buckets of their permalink.
+
+    A refresh joins an export with the tags of the current snapshot. Their side of that join is read bucket
+    by bucket as it was stored, so only the export is shuffled.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        self.records = VersionedTable(spark, path, "json")
+        self._tags = BucketedTable(spark, f"{path}-tags", "permalink STRING, product STRING", "permalink", buckets)
+
+    def read(self) -> DataFrame | None:
+        """The current snapshot, or None before the first one."""
+        return self.records.read(POST_SNAPSHOT_STORED)
+
+    def tags(self) -> DataFrame | None:
+        version = self.records.current_version()
+        return None if version is None else self._tags.read(version)
+
+    def stage(self, facts: DataFrame) -> int:
+        """Write the next snapshot without switching readers to it; returns its version.
+
+        Fails with :class:`NoCreatorPosts` when there is no creator post.
+        """
+        version = self.records.stage(facts.withColumn("date", F.date_format("date", "yyyy-MM-dd")))
+        if not self.records.rows:
+            raise NoCreatorPosts("no creator posts in the chosen export; snapshot left unchanged")
+        return version
+
+    def staged(self, version: int) -> DataFrame:
+        return self.records.read_version(version, POST_SNAPSHOT_STORED)
+
+    def publish(self, version: int) -> None:
+        """Store the tags of a staged snapshot, then switch readers to it."""
+        self._tags.write(carried_tags(self.staged(version)), version)
+        self.records.publish(version)
+
+
 def publish_snapshot(spark: SparkSession, store_path: str, facts: DataFrame) -> int:
-    """Write the new snapshot as the next version and switch readers to it.
+    """Write the new snapshot as the next version and switch readers to it; returns the version.
 
-    Fails with :class:`NoCreatorPosts`, leaving the current version in place,
-    when there is no creator post. Returns the new version number.
+    When it fails, as it does without a creator post, the current version stays.
     """
-    if facts.isEmpty():
-        raise NoCreatorPosts("no creator posts in the chosen export; snapshot left unchanged")
-    stored = facts.withColumn("date", F.date_format("date", "yyyy-MM-dd"))
-    return VersionedTable(spark, store_path, fmt="json").write(stored)
+    store = PostSnapshots(spark, store_path)
+    version = store.stage(facts)
+    store.publish(version)
+    return version
 
 
 # Jobs over a data folder -------------------------------------------------
@@ -244,12 +290,16 @@ def _facts(t: Tables) -> DataFrame:
     return facts
 
 
-def organic_post_facts(spark: SparkSession, root: str) -> DataFrame:
-    """New post snapshot from the chosen export; fails if it has no creator post."""
-    facts = _facts(Tables(spark, root))
-    if facts.isEmpty():
-        raise NoCreatorPosts("no creator posts in the chosen export")
-    return facts
+def organic_post_facts(spark: SparkSession, root: str, publish_path: str | None = None) -> DataFrame:
+    """Publish the snapshot of the chosen export and return it; fails if it has no creator post.
+
+    The numbers of lines, of owned accounts' lines and of creators' lines are logged.
+    """
+    path = publish_path or state_dir(spark, "post_snapshot", root)
+    publish_snapshot(spark, path, _facts(Tables(spark, root)))
+    for row in ownership_counts(spark, root).collect():  # one row
+        log.info("%s: %s lines, %s of owned accounts, %s of creators", *row)
+    return normalize_snapshot(PostSnapshots(spark, path).read())
 
 
 def discover_exports(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,9 @@ workbook.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachlens.functions.dates import ad_day_is_valid, parse_ad_day
@@ -18,9 +20,13 @@ from reachlens.functions.text import clean_ad_name
 from reachlens.operators.latest import latest_per_key
 from reachlens.operators.lookups import lookup_join, unique_lookup
 from reachlens.session import state_dir
+from reachlens.sinks.json import write_json_records
+from reachlens.sinks.partitioned import PartitionedTable
 from reachlens.sinks.versioned import VersionedTable
 from reachlens.sources.tables import Tables, read_table
 
+log = logging.getLogger(__name__)
+
 # Ad-report columns the facts are built from.
 REQUIRED_AD_COLUMNS = ["day", "campaign_name", "ad_name", "reach", "clicks_all", "purchases",
                        "purchases_conversion_value", "amount_spent_gbp"]
@@ -28,6 +34,8 @@ FACT_COLUMNS = ["export_file", "row_pos", "date", "creator_name", "campaign", "a
                 "clicks", "purchases", "conversion_value", "spend"]
 LATEST_COLUMNS = ["ad_id", "export_file", "date", "creator_name", "campaign", "ad_name", "reach",
                   "clicks", "purchases", "conversion_value", "spend"]
+STORED_FACTS = ("ad_id bigint, export_file string, date date, creator_name string, campaign string, ad_name string, reach bigint, "
+                "clicks bigint, purchases bigint, conversion_value double, spend double, exported_at timestamp, row_pos bigint")
 INFLUENCER_AD_PREFIX = "c3_influencer_"
 
 
@@ -39,7 +47,7 @@ def require_columns(df: DataFrame, columns) -> None:
 
 def _zero_if_missing(c, zero):
     """NULL (and NaN, which spreadsheets produce for blanks) become ``zero``."""
-    if zero == 0.0:
+    if isinstance(zero, float):
         return F.when(c.isNull() | F.isnan(c), F.lit(0.0)).otherwise(c)
     return F.coalesce(c, F.lit(zero).cast("bigint"))
 
@@ -100,25 +108,19 @@ def latest_facts(lines: DataFrame) -> DataFrame:
 
 
 def upsert_latest_facts(spark: SparkSession, store_path: str, lines: DataFrame) -> DataFrame:
-    """Merge new workbook lines into the stored current-fact table and publish it.
+    """Merge new workbook lines into the stored current facts; returns them all.
 
-    Stored rows keep their workbook time, so a workbook older than the stored
-    figures never overwrites them, and days no longer covered by any new
-    workbook stay as they were. Returns the new current version.
+    The table has a partition per day, and only the days of the new lines are
+    written. Stored rows keep their workbook time, so a workbook older than the
+    stored figures never overwrites them.
     """
-    store = VersionedTable(spark, store_path)
-    fresh = latest_facts(lines)
-    current = store.read()
-    merged = fresh if current is None else latest_facts_from(current.unionByName(fresh))
-    store.write(merged)
+    store = PartitionedTable(spark, store_path, STORED_FACTS, "date")
+    days = [r[0] for r in lines.where("date is not null").select("date").distinct().collect()]  # 28 a workbook
+    rows = store.read().where(F.col("date").isin(days)).unionByName(lines.select(*store.schema.names))
+    store.replace(latest_facts(rows))
     return store.read().select(*LATEST_COLUMNS)
 
 
-def latest_facts_from(rows: DataFrame) -> DataFrame:
-    values = [c for c in rows.columns if c not in ("date", "ad_id")]
-    return latest_per_key(rows, ["date", "ad_id"], _newest_line_order(), values)
-
-
 def creator_daily(latest: DataFrame) -> DataFrame:
     out = latest.groupBy("date", "creator_name").agg(
         F.count_distinct("ad_id").alias("ads"),
@@ -233,13 +235,25 @@ def newest_workbook_lines(ads: DataFrame) -> DataFrame:
 
 # Jobs over a data folder -------------------------------------------------
 
-def _ads(t: Tables) -> DataFrame:
+def stored_ads(t: Tables) -> DataFrame:
+    """The ad-report lines; fails if a column the facts need is not stored."""
     return read_table(t.spark, t.root, "ad_report", REQUIRED_AD_COLUMNS)
 
 
-def paid_ad_facts(spark: SparkSession, root: str) -> DataFrame:
+def publish_facts(facts: DataFrame, path: str) -> DataFrame:
+    """Write paid facts as JSON records and log their totals, taken while writing; returns the stored records."""
+    totals = Observation()
+    counted = facts.observe(totals, F.count(F.lit(1)).alias("rows"), F.sum("spend").alias("spend"), F.sum("conversion_value").alias("value"))
+    stored = write_json_records(counted, path)
+    spend, value = (totals.get.get(k) or 0.0 for k in ("spend", "value"))
+    log.info("%s ad lines, spend %.2f, value %.2f, ROAS %s", totals.get.get("rows", 0), spend, value, f"{value / spend:.2f}" if spend else "n/a")
+    return stored
+
+
+def paid_ad_facts(spark: SparkSession, root: str, publish_path: str | None = None) -> DataFrame:
+    """Publish the facts of every workbook line as JSON records and return them."""
     t = Tables(spark, root)
-    return paid_facts(_ads(t), t.ad_aliases)
+    return publish_facts(paid_facts(stored_ads(t), t.ad_aliases), publish_path or state_dir(spark, "paid_facts", root))
 
 
 def paid_totals_roas(spark: SparkSession, root: str) -> DataFrame:
@@ -250,21 +264,28 @@ def format_kpis(spark: SparkSession, root: str) -> DataFrame:
     return workbook_kpis(Tables(spark, root).ad_report)
 
 
-def paid_ad_latest(spark: SparkSession, root: str) -> DataFrame:
+def current_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The newest figures per ad and day of all workbooks of a data folder."""
+    t = Tables(spark, root)
+    return latest_facts(ad_lines(stored_ads(t), t.ad_aliases)).select(*LATEST_COLUMNS)
+
+
+def paid_ad_latest(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """Merge the workbooks into the stored current facts and return those; days in no workbook any more stay."""
     t = Tables(spark, root)
-    return latest_facts(ad_lines(_ads(t), t.ad_aliases)).select(*LATEST_COLUMNS)
+    return upsert_latest_facts(spark, store_path or state_dir(spark, "paid_latest", root), ad_lines(stored_ads(t), t.ad_aliases))
 
 
 def creator_paid_daily(spark: SparkSession, root: str) -> DataFrame:
-    return creator_daily(paid_ad_latest(spark, root))
+    return creator_daily(current_facts(spark, root))
 
 
 def creator_paid_totals(spark: SparkSession, root: str) -> DataFrame:
-    return creator_totals(paid_ad_latest(spark, root))
+    return creator_totals(current_facts(spark, root))
 
 
 def campaign_paid_totals(spark: SparkSession, root: str) -> DataFrame:
-    return campaign_totals(paid_ad_latest(spark, root))
+    return campaign_totals(current_facts(spark, root))
 
 
 def unmatched_ad_aliases(spark: SparkSession, root: str) -> DataFrame:

@@ -16,101 +16,82 @@ from reachlens.operators.diff import multiset_diff
 from reachlens.plans import organic, paid, traffic
 from reachlens.schemas import SNAPSHOT_COLUMNS
 from reachlens.session import state_dir
-from reachlens.sinks.json import write_json_document, write_json_records
 from reachlens.sinks.versioned import VersionedTable
 from reachlens.sources.tables import Tables
 
 
-def _count(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
+def _creator_posts(t: Tables, tags: DataFrame | None) -> DataFrame:
+    """The snapshot of the chosen export with ``tags``, or those of the given snapshot table."""
+    path, lines = organic.chosen_lines(t)
+    if path is None:
+        raise FileNotFoundError("no readable post export with the required columns")
+    return organic.post_facts(lines, t.owned_accounts, t.creator_directory, t.paid_roster,
+                              organic.carried_tags(t.post_snapshot) if tags is None else tags)
+
 
+def _newest_ads(t: Tables) -> DataFrame:
+    return paid.paid_facts(paid.newest_workbook_lines(paid.stored_ads(t)), t.ad_aliases)
 
-def output_row_counts(spark: SparkSession, root: str, as_of=None, days: int = traffic.LOOKBACK_DAYS) -> DataFrame:
-    """Rows each report writes in one refresh: traffic, paid (newest workbook), organic."""
+
+def output_row_counts(spark: SparkSession, root: str, as_of=None, days: int = traffic.LOOKBACK_DAYS,
+                      publish_root: str | None = None) -> DataFrame:
+    """Write the three reports of a refresh and tell how many rows each has, as counted while it was written."""
+    publish_root = publish_root or state_dir(spark, "refresh_reports", root)
     t = Tables(spark, root)
-    report = traffic.traffic_attribution(spark, root, as_of, days)
-    facts = paid.paid_facts(paid.newest_workbook_lines(t.ad_report), t.ad_aliases)
-    posts = organic._facts(t)
-    return _count(report, "traffic").unionByName(_count(facts, "paid")).unionByName(_count(posts, "organic"))
+    reports = {"traffic": traffic.daily_traffic(spark, root, as_of, days), "paid": _newest_ads(t), "organic": _creator_posts(t, None)}
+    counts = []
+    for name, rows in reports.items():
+        table = VersionedTable(spark, os.path.join(publish_root, name), "json")
+        table.write(rows)
+        counts.append((name, table.rows))
+    return spark.createDataFrame(counts, "output string, rows bigint")
 
 
-def _publish_if_changed(store: VersionedTable, rows: DataFrame, columns) -> tuple[int, int, bool]:
-    """Compare ``rows`` with the stored version; write a new version only on change."""
-    old = store.read()
+def _changes(old: DataFrame | None, new: DataFrame, rows: int) -> tuple[int, int]:
+    """How many rows ``new``, which has ``rows``, adds to ``old`` and how many it lacks."""
     if old is None:
-        n = rows.count()
-        store.write(rows)
-        return n, 0, True
-    changes = multiset_diff(old.select(*columns), rows.select(*columns), columns)
-    counts = {r["change"]: r["n"] for r in changes.groupBy("change").agg(F.count(F.lit(1)).alias("n")).collect()}
-    added, removed = counts.get("added", 0), counts.get("removed", 0)
-    if added or removed:
-        store.write(rows)
-    return added, removed, bool(added or removed)
+        return rows, 0
+    found = multiset_diff(old.select(*new.columns), new, new.columns).groupBy("change").agg(F.count(F.lit(1)).alias("n"))
+    counts = {r["change"]: r["n"] for r in found.collect()}
+    return counts.get("added", 0), counts.get("removed", 0)
 
 
 def weekly_refresh(spark: SparkSession, root: str, publish_root: str | None = None, as_of=None,
                    days: int = traffic.LOOKBACK_DAYS) -> DataFrame:
     """Run the three report jobs and publish those whose rows changed.
 
-    Published files under ``publish_root`` (default: a folder under the
-    session's checkpoint dir for this input): ``ga4_influencer.json`` (the
-    traffic document), ``paid_ads/`` (JSON records of the newest workbook)
-    and ``organic_posts/`` (the snapshot, whose previous version also feeds
-    the product tags). Returns one summary row per output.
+    Published under ``publish_root`` (default: a folder under the session's
+    checkpoint dir for this input): the traffic document with its rows, the
+    paid facts of the newest workbook, and the post snapshot, whose tags feed
+    the next refresh. Each report is computed and counted once, while it is
+    written beside the published version; readers switch only if rows changed.
+    Returns one summary row per output.
     """
     publish_root = publish_root or state_dir(spark, "weekly_refresh", root)
     t = Tables(spark, root)
     summary = []
 
-    report = traffic.traffic_attribution(spark, root, as_of, days).cache()
-    store = VersionedTable(spark, os.path.join(publish_root, "traffic_rows"))
-    cols = [c for c in report.columns]
-    added, removed, changed = _publish_if_changed(store, report, cols)
-    if changed:
-        write_json_document(spark, traffic.report_envelope(store.read(), days),
-                            os.path.join(publish_root, "ga4_influencer.json"))
-    summary.append(("traffic", report.count(), added, removed, changed))
-    report.unpersist()
-
-    facts = paid.paid_facts(paid.newest_workbook_lines(t.ad_report), t.ad_aliases)
-    store = VersionedTable(spark, os.path.join(publish_root, "paid_rows"))
-    added, removed, changed = _publish_if_changed(store, facts, paid.FACT_COLUMNS)
-    if changed:
-        write_json_records(store.read(), os.path.join(publish_root, "paid_ads"))
-    summary.append(("paid", store.read().count(), added, removed, changed))
-
-    snap_store = VersionedTable(spark, os.path.join(publish_root, "organic_posts"), fmt="json")
-    prior = snap_store.read(organic_snapshot_schema())
-    prior = prior if prior is not None else t.post_snapshot
-    path, lines = organic.chosen_lines(t)
-    if path is None:
-        raise FileNotFoundError("no readable post export with the required columns")
-    facts = organic.post_facts(lines, t.owned_accounts, t.creator_directory, t.paid_roster,
-                               organic.carried_tags(prior))
-    stored = facts.withColumn("date", F.date_format("date", "yyyy-MM-dd")).cache()
-    if stored.isEmpty():
-        raise organic.NoCreatorPosts("no creator posts in the chosen export; snapshot left unchanged")
-    old = snap_store.read(organic_snapshot_schema())
-    if old is None:
-        snap_store.write(stored)
-        added, removed, changed = stored.count(), 0, True
-    else:
-        diff = multiset_diff(old.select(*SNAPSHOT_COLUMNS), stored.select(*SNAPSHOT_COLUMNS), SNAPSHOT_COLUMNS)
-        counts = {r["change"]: r["n"] for r in diff.groupBy("change").agg(F.count(F.lit(1)).alias("n")).collect()}
-        added, removed = counts.get("added", 0), counts.get("removed", 0)
-        changed = bool(added or removed)
+    for name, report in (("traffic", traffic.daily_traffic(spark, root, as_of, days)), ("paid", _newest_ads(t))):
+        store = VersionedTable(spark, os.path.join(publish_root, f"{name}_rows"), "json")
+        old, version = store.read(report.schema), store.stage(report)
+        new = store.read_version(version, report.schema)
+        added, removed = _changes(old, new, store.rows)
+        changed = old is None or bool(added or removed)
         if changed:
-            snap_store.write(stored)
-    summary.append(("organic", stored.count(), added, removed, changed))
-    stored.unpersist()
+            if name == "traffic":  # before the switch, so that a run stopped here publishes it next time
+                traffic.publish_report(new, days, os.path.join(publish_root, traffic.REPORT_FILE))
+            store.publish(version)
+        summary.append((name, store.rows, added, removed, changed))
+
+    snapshots = organic.PostSnapshots(spark, os.path.join(publish_root, "organic_posts"))
+    old, version = snapshots.read(), snapshots.stage(_creator_posts(t, snapshots.tags()))
+    added, removed = _changes(old, snapshots.staged(version).select(*SNAPSHOT_COLUMNS), snapshots.records.rows)
+    changed = old is None or bool(added or removed)
+    if changed:
+        snapshots.publish(version)
+    summary.append(("organic", snapshots.records.rows, added, removed, changed))
 
     ran_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return spark.createDataFrame(
         [(o, int(r), int(a), int(d), bool(c), ran_at) for o, r, a, d, c in summary],
         "output string, rows bigint, added bigint, removed bigint, published boolean, ran_at timestamp")
-
-
-def organic_snapshot_schema():
-    from reachlens.schemas import POST_SNAPSHOT_STORED
-    return POST_SNAPSHOT_STORED

@@ -9,18 +9,23 @@ exactly ``influencer`` in a lookback window of shards.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.functions.dates import INTRADAY_PREFIX, parse_compact_date, shard_day, week_start
 from reachlens.functions.params import first_param, unrepeated_params, visitor_key
-from reachlens.sources.events import read_web_events
+from reachlens.schemas import TRAFFIC_REPORT
+from reachlens.session import state_dir
+from reachlens.sinks.json import write_json_document
+from reachlens.sources.events import newest_partition, read_web_events
 
 INFLUENCER = "influencer"
 LOOKBACK_DAYS = 180
 # As a report date with a lookback of 0 days, it keeps every shard.
 ALL_SHARDS = dt.date(1970, 1, 1)
+REPORT_FILE = "creator_traffic.json"
 # Parameters that must occur at most once in an event the report reads.
 REPORT_PARAMS = ("source", "medium", "campaign", "value")
 
@@ -83,14 +88,13 @@ def report_events(events: DataFrame, as_of, days: int = LOOKBACK_DAYS,
     slot of ``value``), event_name, user_pseudo_id, stream_id, platform,
     event_timestamp, event_params, shard. Fails if a report parameter repeats.
     """
-    e = in_window(events, as_of, days)
-    if event_names is not None:
-        e = e.where(F.col("event_name").isin(list(event_names)))
     p = F.col("event_params")
     # The repeat check comes first, so every event in the window is checked,
-    # not only those the medium test keeps.
-    e = e.where(unrepeated_params(p, REPORT_PARAMS)
-                & (first_param(p, "medium", "string_value") == F.lit(medium)))
+    # not only those that the tests of medium and name keep.
+    e = in_window(events, as_of, days).where(unrepeated_params(p, REPORT_PARAMS)
+                                             & (first_param(p, "medium", "string_value") == F.lit(medium)))
+    if event_names is not None:
+        e = e.where(F.col("event_name").isin(list(event_names)))
     return e.select(
         parse_compact_date(F.col("event_date")).alias("date"),
         first_param(p, "source", "string_value").alias("creator"),
@@ -130,7 +134,7 @@ def traffic_report(events: DataFrame, as_of, days: int = LOOKBACK_DAYS,
     a session start are dropped. Repeated rows and repeated transaction ids
     count every time.
     """
-    e = report_events(events, as_of, days, medium, ("session_start", "purchase"))
+    e = report_events(events, as_of, days, medium)
     matchable = F.col("date").isNotNull() & F.col("creator").isNotNull() & F.col("campaign").isNotNull()
     return _sessions_purchases(e, ["date", "creator", "campaign"], matchable)
 
@@ -270,50 +274,71 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return read_web_events(spark, root)
 
 
-def _as_of(events: DataFrame, as_of):
-    return newest_shard_day(events) if as_of is None else to_date(as_of)
+def report_day(spark: SparkSession, root: str, as_of=None) -> dt.date:
+    """``as_of``, or the day of the newest shard: by the folders' names if the log has one per shard."""
+    if as_of is not None:
+        return to_date(as_of)
+    newest = newest_partition(spark, root)
+    return newest_shard_day(_events(spark, root)) if newest is None else newest
+
+
+def daily_traffic(spark: SparkSession, root: str, as_of=None, days: int = LOOKBACK_DAYS,
+                  medium: str = INFLUENCER) -> DataFrame:
+    """The daily creator-traffic report of a data folder, not published."""
+    return traffic_report(_events(spark, root), report_day(spark, root, as_of), days, medium)
+
+
+def publish_report(report: DataFrame, days: int, path: str) -> DataFrame:
+    """Write the report as one JSON document at ``path``; returns the document as stored there."""
+    spark = report.sparkSession
+    write_json_document(spark, report_envelope(report, days), path)
+    rows = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in TRAFFIC_REPORT.fields)
+    return spark.read.schema(f"updated_at string, lookback_days int, rows array<struct<{rows}>>").option("multiLine", True).json(path)
+
+
+def _report_path(spark: SparkSession, root: str, publish_root: str | None) -> str:
+    return os.path.join(publish_root or state_dir(spark, "traffic_report", root), REPORT_FILE)
 
 
 def traffic_attribution(spark: SparkSession, root: str, as_of=None, days: int = LOOKBACK_DAYS,
-                        medium: str = INFLUENCER) -> DataFrame:
-    """Daily creator-traffic report; ``as_of`` defaults to the newest shard's day."""
-    events = _events(spark, root)
-    return traffic_report(events, _as_of(events, as_of), days, medium)
+                        medium: str = INFLUENCER, publish_root: str | None = None) -> DataFrame:
+    """Publish the daily creator-traffic report as one JSON document and return its rows in order.
+
+    ``as_of`` defaults to the newest shard's day, ``publish_root`` to the job's state folder.
+    """
+    report = daily_traffic(spark, root, as_of, days, medium)
+    return order_report(publish_report(report, days, _report_path(spark, root, publish_root)).select(F.inline("rows")))
 
 
-def traffic_report_envelope(spark: SparkSession, root: str, as_of=None,
-                            days: int = LOOKBACK_DAYS, medium: str = INFLUENCER) -> DataFrame:
-    """The published traffic document as a one-row DataFrame."""
-    return report_envelope(traffic_attribution(spark, root, as_of, days, medium), days)
+def traffic_report_envelope(spark: SparkSession, root: str, as_of=None, days: int = LOOKBACK_DAYS,
+                            medium: str = INFLUENCER, publish_root: str | None = None) -> DataFrame:
+    """Publish the traffic document and return it as a one-row DataFrame."""
+    return publish_report(daily_traffic(spark, root, as_of, days, medium), days, _report_path(spark, root, publish_root))
 
 
 def creator_lifetime_traffic(spark: SparkSession, root: str, as_of=None,
                              days: int = LOOKBACK_DAYS) -> DataFrame:
-    return creator_totals(traffic_attribution(spark, root, as_of, days))
+    return creator_totals(daily_traffic(spark, root, as_of, days))
 
 
 def campaign_weekly_traffic(spark: SparkSession, root: str, as_of=None,
                             days: int = LOOKBACK_DAYS) -> DataFrame:
-    events = _events(spark, root)
-    return weekly_campaign_traffic(events, _as_of(events, as_of), days)
+    return weekly_campaign_traffic(_events(spark, root), report_day(spark, root, as_of), days)
 
 
 def traffic_by_platform(spark: SparkSession, root: str, as_of=None,
                         days: int = LOOKBACK_DAYS) -> DataFrame:
-    events = _events(spark, root)
-    return platform_traffic(events, _as_of(events, as_of), days)
+    return platform_traffic(_events(spark, root), report_day(spark, root, as_of), days)
 
 
 def daily_purchases_deduplicated(spark: SparkSession, root: str, as_of=None,
                                  days: int = LOOKBACK_DAYS) -> DataFrame:
-    events = _events(spark, root)
-    return deduplicated_purchases(events, _as_of(events, as_of), days)
+    return deduplicated_purchases(_events(spark, root), report_day(spark, root, as_of), days)
 
 
 def approx_daily_visitors(spark: SparkSession, root: str, as_of=None,
                           days: int = LOOKBACK_DAYS) -> DataFrame:
-    events = _events(spark, root)
-    return approx_visitors(events, _as_of(events, as_of), days)
+    return approx_visitors(_events(spark, root), report_day(spark, root, as_of), days)
 
 
 def approx_engagement_time(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reachlens.functions.dates import parse_compact_date
 from reachlens.functions.params import first_param, has_param
 from reachlens.functions.text import strip
-from reachlens.plans.traffic import INFLUENCER, LOOKBACK_DAYS, in_window, newest_shard_day, to_date
+from reachlens.plans.traffic import INFLUENCER, LOOKBACK_DAYS, in_window, report_day
 from reachlens.session import state_root
 from reachlens.sources.events import read_web_events
 
@@ -286,20 +286,14 @@ def first_touch_visitors(spark: SparkSession, root: str) -> DataFrame:
 
 def multi_touch_attribution(spark: SparkSession, root: str, as_of=None, days: int = LOOKBACK_DAYS,
                             window_days: int = 30) -> DataFrame:
-    events = read_web_events(spark, root)
-    as_of = newest_shard_day(events) if as_of is None else to_date(as_of)
-    return multi_touch(events, as_of, days, window_days)
+    return multi_touch(read_web_events(spark, root), report_day(spark, root, as_of), days, window_days)
 
 
 def session_attributed_traffic(spark: SparkSession, root: str, as_of=None,
                                days: int = LOOKBACK_DAYS) -> DataFrame:
-    events = read_web_events(spark, root)
-    as_of = newest_shard_day(events) if as_of is None else to_date(as_of)
-    return session_attribution(events, as_of, days)
+    return session_attribution(read_web_events(spark, root), report_day(spark, root, as_of), days)
 
 
 def campaign_funnel(spark: SparkSession, root: str, as_of=None,
                     days: int = LOOKBACK_DAYS) -> DataFrame:
-    events = read_web_events(spark, root)
-    as_of = newest_shard_day(events) if as_of is None else to_date(as_of)
-    return funnel_by_campaign(events, as_of, days)
+    return funnel_by_campaign(read_web_events(spark, root), report_day(spark, root, as_of), days)

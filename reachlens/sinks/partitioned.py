@@ -33,5 +33,5 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Write ``rows``; partitions they do not mention stay as they are."""
-        (rows.hint("rebalance", self.key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.to(self.schema).hint("rebalance", self.key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.key).parquet(self.path))

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from reachlens.schemas import POST_SNAPSHOT_STORED, SNAPSHOT_COLUMNS
 from reachlens.sinks import fs
+from reachlens.sinks.versioned import VersionedTable
 
 
 def read_json_snapshot(spark: SparkSession, path: str, array_form: bool = False,
                        ignore_corrupt: bool = False) -> DataFrame:
     """Snapshot records stored as JSON at ``path`` (stored types, date as text).
 
+    A folder of published versions is read at its current one.
     A missing snapshot is an empty table. A truncated or otherwise unreadable
     one fails the job when read (``FAILFAST``) unless ``ignore_corrupt`` is
     set, in which case it is treated as empty; silently reading it would turn
@@ -22,6 +24,9 @@ def read_json_snapshot(spark: SparkSession, path: str, array_form: bool = False,
     empty = spark.createDataFrame([], POST_SNAPSHOT_STORED)
     if not fs.exists(spark, path):
         return empty
+    version = VersionedTable(spark, path).current_version()
+    if version is not None:
+        path = VersionedTable(spark, path).version_path(version)
     reader = (spark.read.schema(POST_SNAPSHOT_STORED).option("mode", "FAILFAST")
               .option("multiLine", str(array_form).lower()))
     df = reader.json(path)

@@ -6,9 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachlens.plans.paid import LATEST_COLUMNS, ad_lines, upsert_latest_facts
+from reachlens.plans.paid import LATEST_COLUMNS, STORED_FACTS, ad_lines, upsert_latest_facts
 from reachlens.schemas import AD_REPORT
 from reachlens.session import state_dir
+from reachlens.sinks.partitioned import PartitionedTable
 from reachlens.sources.tables import Tables
 from reachlens.streaming.common import run_until_caught_up, stream_source
 
@@ -32,5 +33,4 @@ def paid_ad_latest_stream(spark: SparkSession, root: str) -> DataFrame:
     store = os.path.join(path, "facts")
     run_until_caught_up(spark, stream_source(root, "ad_report"), AD_REPORT,
                         fold_ad_lines(spark, store, t.ad_aliases), os.path.join(path, "checkpoint"))
-    from reachlens.sinks.versioned import VersionedTable
-    return VersionedTable(spark, store).read().select(*LATEST_COLUMNS)
+    return PartitionedTable(spark, store, STORED_FACTS, "date").read().select(*LATEST_COLUMNS)

@@ -1,4 +1,4 @@
-"""Streaming upsert of post-export lines into the current post-metric table."""
+"""Post-export lines as a stream, kept as a history of every post's metrics."""
 
 from __future__ import annotations
 
@@ -7,62 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachlens.plans.post_metrics import (LATEST_COLUMNS, POST_METRICS, _good, _line_preference,
-                                          quarantined_lines, typed_lines)
+from reachlens.plans.post_metrics import LATEST_COLUMNS, PostHistory, latest_metrics
 from reachlens.schemas import POST_EXPORT
 from reachlens.session import state_dir
-from reachlens.sinks.versioned import VersionedTable
 from reachlens.sources.tables import Tables
 from reachlens.streaming.common import run_until_caught_up, stream_source
 
-_FIELDS = ["post_id", "username", "post_type", "date", "export_file", *POST_METRICS]
-
-
-def observations_of(typed: DataFrame) -> DataFrame:
-    """One row per (permalink, export time): the preferred line and its preference key."""
-    good = _good(typed).where(F.col("modified").isNotNull())
-    pref = _line_preference()
-    out = good.groupBy("permalink", "modified").agg(
-        F.min_by(F.struct(pref.alias("pref"), *_FIELDS), pref).alias("_o"))
-    return out.select("permalink", "modified", "_o.*")
-
-
-def merge_observations(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Union stored and new observations and keep the preferred line per (permalink, time)."""
-    rows = new if old is None else old.unionByName(new)
-    out = rows.groupBy("permalink", "modified").agg(
-        F.min_by(F.struct("pref", *_FIELDS), F.col("pref")).alias("_o"))
-    return out.select("permalink", "modified", "_o.*")
-
-
-def latest_from_observations(obs: DataFrame) -> DataFrame:
-    """Current row per permalink from its observation at the latest export time."""
-    out = obs.groupBy("permalink").agg(
-        F.max_by(F.struct("modified", *_FIELDS), F.col("modified")).alias("_p"),
-        F.count(F.lit(1)).alias("exports"),
-        F.min("modified").alias("first_seen"))
-    return out.select(
-        "permalink", "_p.post_id", "_p.username", "_p.post_type", "_p.date",
-        F.col("_p.export_file").alias("last_export"), F.col("_p.modified").alias("last_seen"),
-        "first_seen", "exports", *[F.col(f"_p.{m}").alias(m) for m in
-                                   ["views", "reach", "likes", "comments", "saves", "shares", "follows"]])
-
-
-def fold_post_lines(spark: SparkSession, state_path: str, files: DataFrame):
-    """``foreachBatch`` function: quarantine bad lines, merge observations.
-
-    Bad lines of batch N are written to ``quarantine/batch=N`` (replaced on
-    replay); observations are merged by preference, so any arrival order and
-    any replay give the same stored result.
-    """
-    store = VersionedTable(spark, os.path.join(state_path, "observations"))
 
+def fold_post_lines(history: PostHistory):
+    """``foreachBatch`` function that stores a batch; a replayed batch replaces its own rows."""
     def fold(batch: DataFrame, batch_id: int) -> None:
-        (quarantined_lines(batch).withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-         .parquet(os.path.join(state_path, "quarantine")))
-        fresh = observations_of(typed_lines(batch, files))
-        store.write(merge_observations(store.read(), fresh))
+        history.store(batch, F.lit(f"batch-{batch_id:012d}"))
     return fold
 
 
@@ -70,7 +25,7 @@ def post_metrics_latest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Consume ``post_export`` as a stream until caught up; return current post metrics."""
     t = Tables(spark, root)
     path = state_dir(spark, "post_latest_stream", root)
-    run_until_caught_up(spark, stream_source(root, "post_export"), POST_EXPORT,
-                        fold_post_lines(spark, path, t.export_files), os.path.join(path, "checkpoint"))
-    obs = VersionedTable(spark, os.path.join(path, "observations")).read()
-    return latest_from_observations(obs).select(*LATEST_COLUMNS)
+    history = PostHistory(spark, path)
+    run_until_caught_up(spark, stream_source(root, "post_export"), POST_EXPORT, fold_post_lines(history),
+                        os.path.join(path, "checkpoint"))
+    return latest_metrics(history.read(t.export_files)).select(*LATEST_COLUMNS)

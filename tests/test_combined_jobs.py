@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reachlens.plans import event_facts, organic, paid, performance, post_metrics
 from reachlens.plans.folder_refresh import refresh_from_folder
-from reachlens.schemas import POST_EXPORT, POST_SNAPSHOT_STORED
+from reachlens.schemas import POST_EXPORT
 from reachlens.sinks.versioned import VersionedTable
 from reachlens.sources.tables import Tables
 from tests.conftest import data_dir
@@ -25,6 +25,23 @@ def test_flat_events_merge_copies(spark):
     assert facts.columns == event_facts.FACT_COLUMNS
 
 
+def test_event_facts_rewrite_only_changed_days(spark, scratch):
+    first = [tagged(f"2024012{i}", "page_view", user="a", date=f"2024012{i}") for i in range(3)]
+    late = tagged("20240123", "page_view", user="b", date="20240120")
+
+    def run(made):
+        events_df(spark, made).write.mode("overwrite").parquet(f"{scratch}/web_events.parquet")
+        facts = event_facts.web_event_facts(spark, scratch, f"{scratch}/facts")
+        files = {os.path.join(d, f) for d, _, names in os.walk(f"{scratch}/facts") for f in names if f.endswith(".parquet")}
+        return facts.agg(F.sum("copies")).first()[0], files
+
+    n, before = run(first)
+    again, same = run(first)
+    more, after = run([*first, late])
+    assert (n, again, more) == (3, 3, 4) and same == before
+    assert {f.split("/date=")[1][:10] for f in before - after} == {"2024-01-20"}
+
+
 def test_audience_overlap_equals_brute_force(spark):
     seen = {"a": "uvw", "b": "vw", "": "w", "c": "x"}  # made-up campaigns and their visitors
     made = [tagged("20240120", "page_view", campaign=c, user=u) for c, users in seen.items() for u in users * 2]
@@ -72,4 +89,4 @@ def test_refresh_from_a_folder_of_files(spark, scratch):
     assert VersionedTable(spark, f"{out}/post_quarantine").read().first().post_id == 3
     with pytest.raises(ValueError, match="Saves"):
         refresh_from_folder(spark, folder, t, out, post_export="half.csv")
-    assert VersionedTable(spark, f"{out}/posts", "json").read(POST_SNAPSHOT_STORED).count() == 2
+    assert organic.PostSnapshots(spark, f"{out}/posts").read().count() == 2

@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reachlens.plans import organic
+from reachlens.plans import organic, refresh, traffic
 from reachlens.schemas import POST_EXPORT, POST_SNAPSHOT_STORED
 from reachlens.sinks.versioned import VersionedTable
 from reachlens.sources.tables import Tables
 from tests.conftest import data_dir
+from tests.helpers import rows
 
 
 def line(pos, user, likes="1", permalink=None, name=None, reach="0"):
@@ -72,7 +73,7 @@ def test_refresh_of_own_output_has_empty_diff(spark, scratch):
     first = organic._facts(t)
     store = f"{scratch}/snapshot"
     organic.publish_snapshot(spark, store, first)
-    prior = VersionedTable(spark, store, fmt="json").read(POST_SNAPSHOT_STORED)
+    prior = organic.PostSnapshots(spark, store).read()
     path, lines = organic.chosen_lines(t)
     second = organic.post_facts(lines, t.owned_accounts, t.creator_directory, t.paid_roster,
                                 organic.carried_tags(prior))
@@ -103,3 +104,42 @@ def test_chosen_export_skips_newer_decoys(spark):
     assert verdicts["exports/corrupt.csv"] == (False, False, req)
     assert verdicts["exports/decoy.csv"] == (True, False, ["Account username", "Likes", "Saves"])
     assert "exports/sub/new.csv" not in verdicts
+
+
+def test_tags_of_a_snapshot_are_joined_without_shuffling_them(spark, scratch):
+    t = Tables(spark, data_dir())
+    organic.publish_snapshot(spark, scratch + "/posts", organic._facts(t))
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    limit = spark.conf.get(name)
+    spark.conf.set(name, -1)
+    try:
+        tags = organic.PostSnapshots(spark, scratch + "/posts").tags()
+        _, lines = organic.chosen_lines(t)
+        joined = lines.select("permalink").join(tags, "permalink", "left")
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert rows(tags) == rows(organic.carried_tags(organic.PostSnapshots(spark, scratch + "/posts").read()))
+    finally:
+        spark.conf.set(name, limit)
+    for row in spark.catalog.listTables():  # as in a session that did not write the table
+        if row.name.startswith("bucketed_"):
+            spark.sql(f"DROP TABLE {row.name}")
+    assert organic.PostSnapshots(spark, scratch + "/posts").tags().count() == tags.count()
+
+
+def test_ids_are_numbered_before_the_lookups(spark):
+    t = Tables(spark, data_dir())
+    plan = organic._facts(t)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("post_snapshot") <= 1 and plan.count("_tag_permalink") <= 4
+    assert plan.count("Join LeftOuter") == 3  # the roster, the directory and the tags, once each
+
+
+def test_refresh_publishes_only_changes(spark, scratch):
+    root = data_dir("sf0.001")
+    first = {r.output: r for r in refresh.weekly_refresh(spark, root, scratch).collect()}
+    again = {r.output: r for r in refresh.weekly_refresh(spark, root, scratch).collect()}
+    assert all(r.published and r.added == r.rows for r in first.values())
+    assert not any(r.published or r.added or r.removed for r in again.values())
+    counted = {r.output: r["rows"] for r in refresh.output_row_counts(spark, root, publish_root=scratch + "/counted").collect()}
+    assert counted == {name: r["rows"] for name, r in first.items()}
+    assert counted["traffic"] == traffic.daily_traffic(spark, root).count()
+    assert counted["organic"] == organic.organic_post_facts(spark, root, scratch + "/own").count()

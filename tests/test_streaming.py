@@ -1,10 +1,12 @@
 """Incremental and streaming jobs end equal to the batch jobs."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from reachlens.plans import post_metrics, traffic
+from reachlens.plans import paid, post_metrics, traffic
+from reachlens.schemas import AD_REPORT, POST_EXPORT
 from reachlens.sources.events import read_web_events
 from reachlens.sources.tables import Tables
 from reachlens.streaming import posts as posts_stream
@@ -96,26 +98,49 @@ def test_stream_restart_does_not_repeat(spark, scratch):
     assert rows(st.current_report()) == rows(traffic.traffic_report(events, as_of, 180))
 
 
-def test_post_stream_fold_matches_batch_in_any_order(spark, scratch):
+def test_post_history_matches_batch_in_any_order(spark, scratch):
     t = Tables(spark, data_dir())
-    lines = t.post_export
+    lines, listing = t.post_export, t.export_files
+    typed = post_metrics.typed_lines(lines, listing)
     files = sorted(r[0] for r in lines.select("export_file").distinct().collect())
-    fold = posts_stream.fold_post_lines(spark, os.path.join(scratch, "posts"), t.export_files)
-    for i, batch in enumerate([files[10:], files[:10], files[3:5]]):
+    history = post_metrics.PostHistory(spark, scratch)
+    fold = posts_stream.fold_post_lines(history)
+    for i, batch in [(0, files[10:]), (1, files[:10]), (1, files[:10])]:  # the last one is a replay
         fold(lines.where(F.col("export_file").isin(batch)), i)
-    from reachlens.sinks.versioned import VersionedTable
-    obs = VersionedTable(spark, os.path.join(scratch, "posts", "observations")).read()
-    got = posts_stream.latest_from_observations(obs).select(*post_metrics.LATEST_COLUMNS)
-    assert rows(got) == rows(post_metrics.latest_metrics(post_metrics.typed_lines(lines, t.export_files)))
-
-
-def test_version_history_merge_matches_full_rebuild(spark, scratch):
-    t = Tables(spark, data_dir())
-    typed = post_metrics.typed_lines(t.post_export, t.export_files)
+    assert rows(post_metrics.latest_metrics(history.read(listing))) == rows(post_metrics.latest_metrics(typed))
     obs = post_metrics.observations(typed, post_metrics.VERSION_FIGURES)
-    times = sorted(r[0] for r in obs.select("modified").distinct().collect())
-    store = os.path.join(scratch, "history")
-    late = times[len(times) // 2]
-    for batch in [[x for x in times if x != late], [late]]:  # one export arrives late
-        out = post_metrics.merge_version_history(spark, store, obs.where(F.col("modified").isin(batch)))
-    assert rows(out) == rows(post_metrics.metric_versions(obs))
+    got = post_metrics.observations(history.read(listing), post_metrics.VERSION_FIGURES)
+    assert rows(post_metrics.metric_versions(got)) == rows(post_metrics.metric_versions(obs))
+    assert history.bad.read().count() == post_metrics.quarantined_lines(lines).count()
+
+
+def test_lines_count_once_their_file_is_listed(spark, scratch):
+    made = [{"export_file": f, "row_pos": i, "permalink": "p", "reach": str(n)}  # made-up posts
+            for i, (f, n) in enumerate([("e/a.csv", 1), ("e/b.csv", 2), ("e/b.csv", 3)])]
+    lines = spark.createDataFrame(made, POST_EXPORT)
+    history = post_metrics.PostHistory(spark, scratch)
+    history.add_new_files(lines)
+    listing = [("e/a.csv", dt.datetime(2026, 1, 1)), ("e/b.csv", dt.datetime(2026, 1, 8))]
+    for known, want in [(listing[:1], (1, 1)), (listing, (3, 2))]:
+        files = spark.createDataFrame(known, "path string, modified timestamp")
+        assert [(r.reach, r.exports) for r in post_metrics.latest_metrics(history.read(files)).collect()] == [want]
+    before = {f: os.stat(f).st_mtime_ns for f in stored_files(scratch)}
+    history.add_new_files(lines.unionByName(spark.createDataFrame([dict(made[0], export_file="e/c.csv")], POST_EXPORT)))
+    after = stored_files(scratch)
+    assert set(before) < set(after) and all(os.stat(f).st_mtime_ns == t for f, t in before.items())
+
+
+def test_ad_upsert_writes_only_the_days_it_touches(spark, scratch):
+    def lines(*days):
+        made = [{"export_file": "w", "row_pos": i, "day": d, "ad_id": 1, "ad_name": "x"} for i, d in enumerate(days)]
+        return paid.ad_lines(spark.createDataFrame(made, AD_REPORT), spark.createDataFrame([("a", "b")], "alias string, creator_name string"))
+
+    paid.upsert_latest_facts(spark, scratch, lines("2026-01-01", "2026-01-02", None))
+    first = {f: os.stat(f).st_mtime_ns for f in stored_files(scratch) if "2026-01-01" in f}
+    out = paid.upsert_latest_facts(spark, scratch, lines("2026-01-02", "2026-01-03"))
+    assert sorted(str(r.date) for r in out.collect()) == ["2026-01-01", "2026-01-02", "2026-01-03"]
+    assert first and all(os.stat(f).st_mtime_ns == t for f, t in first.items())
+
+
+def stored_files(folder):
+    return [os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]

@@ -1,13 +1,14 @@
 """Daily creator-traffic report: edge cases, ordering, plan shape."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reachlens.plans import traffic
-from reachlens.sources.events import read_web_events
+from reachlens.sources.events import newest_partition, read_web_events
 from tests.conftest import data_dir
 from tests.helpers import event, events_df, param, rows, tagged
 
@@ -97,7 +98,7 @@ def test_one_pass_equals_join_form(spark):
 
 
 def test_plan_prunes_shards_and_scans_once(spark):
-    df = traffic.traffic_attribution(spark, data_dir())
+    df = traffic.daily_traffic(spark, data_dir())
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(shard,20260101)" in plan
     assert plan.count("FileScan parquet") == 1
@@ -110,3 +111,28 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = traffic.traffic_report(events, as_of, 180)
     b = traffic.traffic_report(events.repartition(3, "user_pseudo_id"), as_of, 180)
     assert rows(a) == rows(b)
+
+
+def test_published_report_equals_the_rows_it_returns(spark, scratch):
+    root = data_dir("sf0.001")
+    got = traffic.traffic_attribution(spark, root, publish_root=scratch).collect()
+    with open(f"{scratch}/{traffic.REPORT_FILE}", encoding="utf-8") as file:
+        document = json.load(file)
+    assert document["lookback_days"] == 180 and document["updated_at"].endswith("Z")
+    assert [(str(r.date), r.creator, r.campaign, r.sessions, r.transactions, r.revenue) for r in got] == [
+        tuple(r[c] for c in ("date", "creator", "campaign", "sessions", "transactions", "revenue")) for r in document["rows"]]
+    assert rows(got) == rows(traffic.daily_traffic(spark, root)) and len(got) > 100
+
+
+def test_repeated_parameter_of_any_event_fails(spark):
+    scroll = event("20240115", "scroll", [param("source", s="a"), param("source", s="b")])
+    with pytest.raises(PySparkException):
+        report(spark, [tagged("20240115", "session_start"), scroll]).collect()
+
+
+def test_report_day_comes_from_the_folders_of_the_log(spark, scratch):
+    made = [tagged("20240115", "session_start"), tagged("intraday_20240116", "session_start")]
+    events_df(spark, made).write.partitionBy("shard").parquet(f"{scratch}/web_events.parquet")
+    assert newest_partition(spark, scratch) == traffic.report_day(spark, scratch) == dt.date(2024, 1, 16)
+    assert traffic.daily_traffic(spark, scratch).count() == 2
+    assert newest_partition(spark, data_dir()) is None
