@@ -31,7 +31,8 @@ from reachlens.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 # Words that disclose an advertising or gift relationship in a caption.
-DISCLOSURES = ["ad", "gifted", "paid partnership"]
+DISCLOSURES = ["ad", "advert", "advertisement", "advertising", "affiliate", "gifted", "paid partnership", "paid promotion",
+               "sponsor", "sponsored"]
 READABLE_SUFFIXES = ["csv", "xlsx", "xls"]
 # Snapshot metric -> export column.
 SNAPSHOT_METRICS = {"reach": "reach", "impressions": "views", "likes": "likes",
