@@ -10,51 +10,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from llm.components import connected_components
-from llm.frames import settled, with_squeezed_text
+from llm.frames import settled, stored, with_squeezed_text
 from llm.overlaps import links_in_groups, spanning_forest
-from llm.textarrays import ASCII_LOWER, expanded, mix, shingle_hashes, span_hashes, text_blocks, word_spans
+from llm.textarrays import ASCII_LOWER, expanded, mix, prefix_hashes, range_hashes, shingle_hashes, span_hashes, text_blocks, word_spans
 
 COUNTERS = 1 << 16
-TOKEN_BITS = 38
-RANK_BITS = 6
-LINES_AT_ONCE = 1 << (64 - TOKEN_BITS - RANK_BITS)
+RANKS = 64
+MARK_WORDS = 1 << 20
 NEWLINE = 10
 
 
-def _line_tokens(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[
-        np.ndarray, np.ndarray, np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(token, its line) of the lines of `width` words or more; the text and the number of each such line;
-    and for each shorter line that has words, the hash of them all, its text and its number.
+class Lines:
+    """The lines of a block of texts that hold words: text, number, words, and `name`, a hash of all their words."""
 
-    Tokens are 38-bit hashes of runs of `width` lower-cased words.
-    """
-    cuts = np.union1d(offsets, np.flatnonzero(data == NEWLINE) + 1)
-    text = np.searchsorted(offsets, cuts[:-1], side="right") - 1
-    number = np.arange(len(text)) - np.searchsorted(text, text)
-    starts, ends = word_spans(data, cuts)
-    counts = np.diff(np.searchsorted(starts, cuts))
-    tokens, made = shingle_hashes(span_hashes(data, starts, ends, ASCII_LOWER), counts, width)
-    long, short = counts >= width, (counts > 0) & (counts < width)
-    of_long = np.repeat(long, made)
-    whole = tokens[~of_long], text[short], number[short]
-    tokens = tokens[of_long] >> np.uint64(64 - TOKEN_BITS)
-    return tokens, np.repeat(np.arange(long.sum()), made[long]), text[long], number[long], whole
-
-
-def _line_sets(tokens: np.ndarray, line: np.ndarray, rank: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's distinct tokens, ascending by `rank` and value, and the line of each."""
-    low, parts = np.uint64(TOKEN_BITS + RANK_BITS), []
-    if rank is not None:
-        tokens = tokens | rank[tokens >> np.uint64(TOKEN_BITS - 16)] << np.uint64(TOKEN_BITS)
-    for first in range(0, int(line[-1]) + 1 if len(line) else 0, LINES_AT_ONCE):
-        a, b = np.searchsorted(line, (first, first + LINES_AT_ONCE))
-        keys = tokens[a:b] | (line[a:b] - first).astype(np.uint64) << low
-        keys.sort()
-        keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
-        parts.append((keys & ((np.uint64(1) << low) - np.uint64(1)), (keys >> low).astype(np.int64) + first))
-    if not parts:
-        return tokens, line
-    return np.concatenate([x for x, _ in parts]), np.concatenate([x for _, x in parts])
+    def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
+        cuts = np.union1d(offsets, np.flatnonzero(data == NEWLINE) + 1)
+        starts, ends = word_spans(data, cuts)
+        self._words = span_hashes(data, starts, ends, ASCII_LOWER)
+        edge = np.searchsorted(starts, cuts)
+        full = np.flatnonzero(np.diff(edge))
+        text = np.searchsorted(offsets, cuts[:-1], side="right") - 1
+        self.text, self.number = text[full], (np.arange(len(text)) - np.searchsorted(text, text))[full]
+        self.words, self._first = np.diff(edge)[full], edge[full]
+        self.name = range_hashes(prefix_hashes(self._words), edge[full], edge[full + 1])
+
+    def tokens(self, some: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of every run of `width` words of the lines at `some`, and the place of each one's line in it."""
+        words = self.words[some]
+        ends = np.cumsum(words)
+        held = self._words[np.repeat(self._first[some] - (ends - words), words) + np.arange(ends[-1] if len(some) else 0)]
+        hashes, made = shingle_hashes(held, words, width)
+        return hashes, np.repeat(np.arange(len(some)), made)
+
+
+def _sets(tokens: np.ndarray, line: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's distinct tokens, rarest first by `rank`, and the line of each."""
+    order = np.lexsort((tokens, rank[_counter(tokens)], line)) if len(tokens) else np.zeros(0, np.int64)
+    tokens, line = tokens[order], line[order]
+    fresh = np.concatenate(([True], (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])))[:len(tokens)]
+    return tokens[fresh], line[fresh]
+
+
+def _counter(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> np.uint64(48)).astype(np.int64)
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id",
@@ -67,11 +65,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
     words only; lines without words are left alone. `key` is `line_key(id_col, text_col)`; rows equal in
     id and text are one text.
 
-    Equal lines become one class first. Tokens are ordered by rarity, counted over all lines, and only so
-    many of the rarest are posted that two matching lines must share one (prefix filter; a later token's
-    position leaves too few behind it). Classes that share a posted token are tied to the smallest of
-    them, and what hangs together is compared on whole sets among lines of fitting length. Short lines
-    are classes by a hash of all their words and post nothing.
+    Lines of the same words become one class first. Tokens are ordered by rarity, counted over all lines,
+    and only so many of the rarest are posted that two matching lines must share one (prefix filter). The
+    classes that post a token make a list; there, sizes (length filter) and the places of the token
+    (positional filter) sort out classes that can match no other of the list. Token sets are then built for
+    the classes that are left and compared in full, list by list; many tokens have the same list, which is
+    compared once.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), line_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
 
@@ -79,125 +78,130 @@ def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
         total = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column(0)):
-                tokens = _line_tokens(data, offsets, width)[0]
-                total += np.bincount((tokens >> np.uint64(TOKEN_BITS - 16)).astype(np.int64), minlength=COUNTERS)
+                lines = Lines(data, offsets)
+                total += np.bincount(_counter(lines.tokens(np.flatnonzero(lines.words >= width), width)[0]), minlength=COUNTERS)
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["counter", "n"])
 
     counted = rows.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n")).toPandas().to_numpy()
     often = np.zeros(COUNTERS, dtype=np.int64)
     often[counted[:, 0]] = counted[:, 1]
-    rank = np.minimum(2 * np.log2(often + 1), (1 << RANK_BITS) - 1).astype(np.uint64)
-
-    def posts(batch: pa.RecordBatch, row: np.ndarray, number: np.ndarray, name: np.ndarray, posted: np.ndarray,
-              prefix: np.ndarray) -> pa.RecordBatch:
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(posted))), pa.int32()), pa.array(prefix.view(np.int64)))
-        rows_of = pa.array(row)
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0).take(rows_of), batch.column(1).take(rows_of), pa.array(number), pa.array(name.view(np.int64)), lists],
-            ["id", "key", "line", "class", "prefix"])
+    rank = np.minimum(2 * np.log2(often + 1), RANKS - 1).astype(np.int8)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, _, data, offsets in text_blocks(batch.column(2)):
-                tokens, line, text, number, (words, own, at) = _line_tokens(data, offsets, width)
-                if len(words):
-                    yield posts(batch, a + own, at, words, np.zeros(len(words), np.int64), words[:0])
-                if not len(line):
-                    continue
-                tokens, line = _line_sets(tokens, line, rank)
-                size = np.bincount(line)
-                first = np.cumsum(size) - size
-                name = mix(np.add.reduceat(mix(tokens), first) + size.astype(np.uint64))
-                posted = size - -(-size * percent // 100) + 1
-                prefix = tokens[np.arange(len(line)) - first[line] < posted[line]]
-                yield posts(batch, a + text, number, name, posted, prefix)
-
-    lines = settled(rows.mapInArrow(post, "id long, key long, line long, class long, prefix array<long>"))
-    where = F.struct("id", "key", "line")
-    ties = _shared(lines.select("class", F.explode("prefix").alias("token")))
-    tied = settled(connected_components(ties, "class", "centre"))
-    # Each tied class is read again from the text of its first line.
-    first = lines.where(F.size("prefix") > 0).join(tied, F.col("class") == F.col("node")).groupBy("class", "component").agg(F.min(where).alias("at"))
-    wanted = first.groupBy("at.key").agg(F.collect_list(F.struct("at.line", "class", "component")).alias("wanted"))
+                lines = Lines(data, offsets)
+                long = np.flatnonzero(lines.words >= width)
+                tokens, line = _sets(*lines.tokens(long, width), rank)
+                held = np.bincount(line, minlength=len(long))
+                first = np.cumsum(held) - held
+                size, posted = np.zeros((2, len(lines.name)), dtype=np.int64)
+                size[long], posted[long] = held, held - -(-held * percent // 100) + 1
+                prefix = tokens[np.arange(len(line)) - first[line] < posted[long][line]]
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(posted))), pa.int32()), pa.array(prefix.view(np.int64)))
+                own = pa.array(a + lines.text)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(own), batch.column(1).take(own), pa.array(lines.number), pa.array(lines.name.view(np.int64)),
+                     pa.array(size), lists], ["id", "key", "line", "class", "size", "prefix"])
+
+    lines = stored(rows.mapInArrow(post, "id long, key long, line long, class long, size long, prefix array<long>"))
+    lists = _lists(lines.select("class", "size", F.posexplode("prefix").alias("place", "token")), percent)
+    marks = _marks(lists)
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, data, offsets in _expanded_blocks(batch.column(0)):
-                tokens, line, text, number, _ = _line_tokens(data, offsets, width)
-                tokens, line = _line_sets(tokens, line)
-                place = {at: i for i, at in enumerate(zip(text.tolist(), number.tolist()))}
-                out: tuple[list, list, list] = ([], [], [])
-                for i, want in enumerate(batch.column(1).slice(a, b - a)):
-                    fields = want.values.flatten()
-                    for number_, name, tie in zip(*(x.to_numpy() for x in fields)):
-                        lo, hi = np.searchsorted(line, (place[i, number_], place[i, number_] + 1))
-                        for values, x in zip(out, (name, tie, tokens[lo:hi].tobytes())):
-                            values.append(x)
-                yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.binary())],
-                                                 ["id", "tied", "elements"])
-
-    packed = with_squeezed_text(rows.where("text is not null").select("key", "text"), "text")
-    sets = packed.join(wanted, "key").select("text", "wanted").mapInArrow(elements, "id long, tied long, elements binary")
-    links = links_in_groups(sets, tied.select(F.col("component").alias("tied")), "tied", spanning_forest, percent)
+            for _, _, data, offsets in text_blocks(batch.column(0)):
+                lines = Lines(data, offsets)
+                names, first = np.unique(lines.name, return_index=True)
+                some = first[marks[_mark_word(names)] >> (names & np.uint64(63)) & np.uint64(1) == 1]
+                some = some[lines.words[some] >= width]
+                tokens, line = _sets(*lines.tokens(some, width), rank)
+                cuts = np.searchsorted(line, np.arange(len(some) + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(lines.name[some].view(np.int64)),
+                     pa.array([tokens[lo:hi].tobytes() for lo, hi in zip(cuts, cuts[1:])], pa.binary())], ["id", "elements"])
+
+    # A class is met in many texts; any of its copies will do.
+    sets = rows.select("text").mapInArrow(elements, "id long, elements binary").groupBy("id").agg(F.any_value("elements").alias("elements"))
+    links = links_in_groups(sets.join(lists.withColumnRenamed("class", "id"), "id"), lists, "list", spanning_forest, percent)
     alike = settled(connected_components(links, "a", "b"))
     # Most lines occur once and match nothing; they leave here.
+    where = F.struct("id", "key", "line")
     several = lines.groupBy("class").agg(F.min(where).alias("at"), F.count("*").alias("n")).join(
         alike, F.col("class") == F.col("node"), "left").where("n > 1 or component is not null")
-    several = settled(several.select("class", "at", F.coalesce("component", "class").alias("group")))
+    several = stored(several.select("class", "at", F.coalesce("component", "class").alias("group")))
     first = several.groupBy("group").agg(F.min("at").alias("first"))
     late = lines.select("id", "key", "line", "class").join(several.join(first, "group").select("class", "first"), "class")
     return late.where(where != F.col("first")).groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
-def _expanded_blocks(column: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Like `text_blocks`, from compressed texts."""
-    held, size, first = [], 0, 0
-    for i, value in enumerate(column):
-        held.append(expanded(value))
-        size += len(held[-1])
-        if size > most or i == len(column) - 1:
-            yield first, i + 1, np.frombuffer(b"".join(held), np.uint8), np.cumsum([0, *map(len, held)])
-            held, size, first = [], 0, i + 1
-
+def _lists(posted: DataFrame, percent: int) -> DataFrame:
+    """(list, class) of classes that share a posted token and may match by their sizes and the token's places.
 
-def _shared(posted: DataFrame) -> DataFrame:
-    """(class, centre): every class that shares a token with others, tied to the smallest of them.
-
-    Rows are sorted by token and class over all tasks, so a token that very many lines hold is spread over
-    tasks too. Each task ties the classes of a token to the first it sees; its first and last token may go
-    on in other tasks, and their first classes are tied in a second, small step.
+    Rows are sorted by token and class over all tasks, so a token that very many classes post is spread over
+    tasks too. A list is named by its classes if it lies within a task, and by its token if it may go on in
+    the next one; there the filters leave all classes in.
     """
-    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = centre = None
-        ends: tuple[list, list] = ([], [])
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            names, tokens = (batch.column(i).to_numpy() for i in range(2))
-            starts = np.flatnonzero(np.concatenate(([True], tokens[1:] != tokens[:-1])))
-            centres = names[starts].copy()
-            if tokens[0] == token:
-                centres[0] = centre
-            elif token is None:
-                ends[0].append(centres[0])
-                ends[1].append(tokens[0])
-            token, centre = tokens[-1], centres[-1]
-            centres = np.repeat(centres, np.diff(np.append(starts, len(tokens))))
-            some = names != centres
-            pairs = np.unique(np.stack([names[some], centres[some]]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1]), pa.nulls(pairs.shape[1], pa.int64())],
-                                             ["class", "centre", "token"])
-        if token is not None:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([*ends[0], centre], pa.int64()), pa.nulls(len(ends[0]) + 1, pa.int64()), pa.array([*ends[1], token], pa.int64())],
-                ["class", "centre", "token"])
-
-    tied = settled(posted.repartitionByRange("token", "class").sortWithinPartitions("token", "class").mapInArrow(
-        tie, "class long, centre long, token long"))
-    across = tied.where("token is not null").select("class", "token")
-    first = across.groupBy("token").agg(F.min("class").alias("centre"))
-    return tied.where("token is null").select("class", "centre").unionByName(across.join(first, "token").select("class", "centre"))
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
+            return
+        # A task's share of the rows, a few numbers each.
+        names, sizes, places, tokens = (x.to_numpy() for x in pa.Table.from_batches(held).columns)
+        fresh = np.concatenate(([True], (names[1:] != names[:-1]) | (tokens[1:] != tokens[:-1])))
+        names, sizes, places, tokens = names[fresh], sizes[fresh], places[fresh], tokens[fresh]
+        starts = np.flatnonzero(np.concatenate(([True], tokens[1:] != tokens[:-1])))
+        ends = np.append(starts[1:], len(tokens))
+        found: list[tuple[int, np.ndarray]] = []
+        for i in np.flatnonzero(ends - starts > 1):
+            if 0 < i < len(starts) - 1:
+                part = slice(starts[i], ends[i])
+                some = names[part][_may_match(sizes[part], sizes[part] - places[part], percent)]
+                if len(some):
+                    found.append((int(mix(some.view(np.uint64)).sum().view(np.int64)), some))
+        for i in {0, len(starts) - 1}:
+            found.append((int(tokens[starts[i]]), names[starts[i]:ends[i]]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat([x for x, _ in found], [len(some) for _, some in found])), pa.array(np.concatenate([some for _, some in found]))],
+            ["list", "class"])
+
+    ordered = posted.select("class", "size", "place", "token").repartitionByRange("token", "class").sortWithinPartitions("token", "class")
+    found = stored(ordered.mapInArrow(gather, "list long, class long").distinct())
+    alone = found.groupBy("list").agg(F.count("*").alias("n")).where("n = 1").select("list")
+    return stored(found.join(alone, "list", "left_anti"))
+
+
+def _may_match(sizes: np.ndarray, rest: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets of a list can match another one of it, if the list's token is the first they share.
+
+    Then both share at most `rest` tokens, from that one on. A match needs percent / (100 + percent) of both
+    sizes in common, so a set has a largest partner it can match, and must not be too large for it.
+    """
+    order = np.argsort(sizes, kind="stable")
+    size = sizes[order]
+    reach = (100 + percent) * rest[order] // percent - size
+    # The largest and the second largest reach among the sets up to each place.
+    top = np.maximum.accumulate(reach)
+    second = np.maximum.accumulate(np.minimum(reach, np.concatenate(([-1], top[:-1]))))
+    last = np.searchsorted(size, reach, side="right") - 1
+    own = (last >= np.arange(len(reach))) & (reach == top[last])
+    out = np.zeros(len(sizes), dtype=bool)
+    out[order] = (last >= 0) & (np.where(own, second[last], top[last]) >= size)
+    return out
+
+
+def _mark_word(names: np.ndarray) -> np.ndarray:
+    return (names >> np.uint64(44)).astype(np.int64)
+
+
+def _marks(lists: DataFrame) -> np.ndarray:
+    """A bit map of 8 MB in which the classes of `lists` are marked; a few others are too, and drop out in a join."""
+    word, bit = F.shiftrightunsigned("class", 44).alias("word"), F.expr("shiftleft(1L, cast(class & 63 as int))")
+    found = lists.groupBy(word).agg(F.bit_or(bit).alias("bits")).toPandas()
+    marks = np.zeros(MARK_WORDS, dtype=np.uint64)
+    marks[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    return marks
 
 
 def line_key(id_col: str, text_col: str) -> Column:
