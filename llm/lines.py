@@ -45,10 +45,20 @@ class Lines:
 
 def _sets(tokens: np.ndarray, line: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each line's distinct tokens, rarest first by `rank`, and the line of each."""
-    order = np.lexsort((tokens, rank[_counter(tokens)], line)) if len(tokens) else np.zeros(0, np.int64)
-    tokens, line = tokens[order], line[order]
-    fresh = np.concatenate(([True], (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])))[:len(tokens)]
-    return tokens[fresh], line[fresh]
+    if not len(tokens):
+        return tokens, line
+    # Line, rank and the first bits of the token in one number sort fastest; the rest is needed where two tokens agree so far.
+    spare = 64 - int(line[-1]).bit_length()
+    place = rank[_counter(tokens)].astype(np.uint64) << np.uint64(spare - 6) | tokens >> np.uint64(64 - spare + 6)
+    key = place if spare == 64 else line.astype(np.uint64) << np.uint64(spare) | place
+    order = np.argsort(key)
+    key, ranked = key[order], tokens[order]
+    if ((key[1:] == key[:-1]) & (ranked[1:] != ranked[:-1])).any():
+        order = np.lexsort((tokens, rank[_counter(tokens)], line))
+        ranked = tokens[order]
+    line = line[order]
+    fresh = np.concatenate(([True], (ranked[1:] != ranked[:-1]) | (line[1:] != line[:-1])))
+    return ranked[fresh], line[fresh]
 
 
 def _counter(tokens: np.ndarray) -> np.ndarray:
@@ -153,18 +163,19 @@ def _lists(posted: DataFrame, percent: int) -> DataFrame:
         names, sizes, places, tokens = names[fresh], sizes[fresh], places[fresh], tokens[fresh]
         starts = np.flatnonzero(np.concatenate(([True], tokens[1:] != tokens[:-1])))
         ends = np.append(starts[1:], len(tokens))
-        found: list[tuple[int, np.ndarray]] = []
-        for i in np.flatnonzero(ends - starts > 1):
-            if 0 < i < len(starts) - 1:
-                part = slice(starts[i], ends[i])
-                some = names[part][_may_match(sizes[part], sizes[part] - places[part], percent)]
-                if len(some):
-                    found.append((int(mix(some.view(np.uint64)).sum().view(np.int64)), some))
+        rest, held_by, whole = sizes - places, ends - starts, np.ones(len(starts), dtype=bool)
+        whole[[0, -1]] = False
+        fit = np.zeros(len(tokens), dtype=bool)
+        pair = starts[whole & (held_by == 2)]
+        good = pair[(100 + percent) * np.minimum(rest[pair], rest[pair + 1]) >= percent * (sizes[pair] + sizes[pair + 1])]
+        fit[good] = fit[good + 1] = True
+        for i in np.flatnonzero(whole & (held_by > 2)):
+            part = slice(starts[i], ends[i])
+            fit[part] = _may_match(sizes[part], rest[part], percent)
+        sums = np.add.reduceat(np.where(fit, mix(names.view(np.uint64)), np.uint64(0)), starts).view(np.int64)
         for i in {0, len(starts) - 1}:
-            found.append((int(tokens[starts[i]]), names[starts[i]:ends[i]]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat([x for x, _ in found], [len(some) for _, some in found])), pa.array(np.concatenate([some for _, some in found]))],
-            ["list", "class"])
+            fit[starts[i]:ends[i]], sums[i] = True, tokens[starts[i]]
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(sums, held_by)[fit]), pa.array(names[fit])], ["list", "class"])
 
     ordered = posted.select("class", "size", "place", "token").repartitionByRange("token", "class").sortWithinPartitions("token", "class")
     found = stored(ordered.mapInArrow(gather, "list long, class long").distinct())
