@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LEVELS = 127
@@ -41,11 +41,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_i
         return _tile(rows, k)
 
     best = left.unionByName(right).groupBy("q", "b").applyInArrow(tile, "query_id long, id long, score double")
-    # array_agg of at most k rows a tile; the k best of each query are its first k when sorted.
-    order = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("away"), "id", "score")))
-    return (best.groupBy("query_id").agg(F.slice(order, 1, k).alias("found"))
-            .select("query_id", F.posexplode("found").alias("place", "hit"))
-            .select("query_id", (F.col("place") + 1).alias("rank"), F.col("hit.id").alias("id"), F.col("hit.score").alias("score")))
+    # Each task keeps the k best rows of a query before they are shuffled.
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:

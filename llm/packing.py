@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from llm.textarrays import text_bytes
+from llm.textarrays import give_back_memory, text_bytes
 from llm.tokens import word_tokenizer
 
 TOKENS_AT_ONCE = 1 << 21
@@ -46,6 +46,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, sho
                 packer.add(part.column(0), ids, counts)
                 if packer.held > TOKENS_AT_ONCE:
                     yield packer.take(task, last=False)
+            give_back_memory()
         yield packer.take(task, last=True)
 
     kind = rows.schema[id_col].dataType.simpleString()

@@ -7,6 +7,7 @@ has the same hash in every task, session and version of Python.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,7 @@ BLOCK_BYTES = 2 << 20
 RUN_BYTES = 1 << 19
 BASE = 0x5851F42D4C957F2D
 INVERSE = pow(BASE, -1, 2**64)
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
 _POWERS: dict[int, np.ndarray] = {}
 _U = np.uint64
 _RANDOM = np.random.Generator(np.random.PCG64(20240611))
@@ -42,7 +44,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column, and the offset of each row in them; null reads as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    column = (pc.fill_null(column, "") if column.null_count else column).cast(pa.large_string())
     _, offsets, data = column.buffers()
     at = np.frombuffer(offsets, dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     if data is None or not len(column):
@@ -66,6 +68,17 @@ def text_blocks(column: pa.Array,
     data, offsets = text_bytes(column)
     for a, b in blocks(offsets, size):
         yield a, b, data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return what a worker has freed to the system.
+
+    Workers live on between tasks, and the allocators would keep a worker at the size of its largest block.
+    """
+    pa.default_memory_pool().release_unused()
+    if _TRIM is not None:
+        _TRIM(0)
 
 
 def squeezed(column: pa.Array) -> pa.Array:

@@ -38,7 +38,7 @@ class WordTokenizer:
     distinct words are remembered between calls; then memory starts anew, which changes no result.
     """
 
-    def __init__(self, path: str, most_words: int = 3 << 19) -> None:
+    def __init__(self, path: str, most_words: int = 1 << 19) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._separator = self._tokenizer.token_to_id(SEPARATOR)
         self._most = most_words
