@@ -25,6 +25,17 @@ def test_flat_events_merge_copies(spark):
     assert facts.columns == event_facts.FACT_COLUMNS
 
 
+def test_flat_events_shuffle_no_nested_values(spark):
+    # Made-up events: copies but for the sign of a zero, and one that differs only in a parameter no column shows.
+    made = [tagged("20240120", "purchase", value=v, date="20240120") for v in (0.0, -0.0)]
+    other = dict(made[0], event_params=[*made[0]["event_params"], {"key": "unseen", "value": {"int_value": 1}}])
+    facts = event_facts.flat_events(events_df(spark, [*made, other]))
+    assert sorted(r.copies for r in facts.collect()) == [1, 2]
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange" in line]
+    assert moved and not any("event_params" in line or "traffic_source" in line for line in moved)
+
+
 def test_event_facts_rewrite_only_changed_days(spark, scratch):
     first = [tagged(f"2024012{i}", "page_view", user="a", date=f"2024012{i}") for i in range(3)]
     late = tagged("20240123", "page_view", user="b", date="20240120")
