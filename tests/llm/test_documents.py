@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,7 +20,7 @@ from llm.mixing import mix_to_targets, rake
 from llm.near_duplicates import near_duplicates
 from llm.neighbours import nearest
 from llm.ordering import with_next
-from llm.packing import pack_documents
+from llm.packing import _parts, pack_documents
 from llm.repeats import repeated_spans, text_key
 from llm.sharding import assign_shards
 from llm.stages import mix_sources
@@ -116,6 +117,12 @@ def test_short_lines_go_only_when_all_their_words_repeat(spark):
     assert {r.doc_id: r.text for r in without_lines(docs, found).collect()} == {1: texts[0][1], 2: "\nRead more now\nmore Read"}
 
 
+def test_packing_takes_small_slices_of_a_batch():
+    batch = pa.record_batch({"doc_id": list(range(1000)), "text": ["some words " * 1000] * 1000})
+    parts = list(_parts(batch))
+    assert sum(p.num_rows for p in parts) == 1000 and max(p.nbytes for p in parts) < 2 << 20
+
+
 def test_packing_round_trip(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
